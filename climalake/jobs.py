@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climalake import schemas
 from climalake.operators import cleaning, quality, summaries
+from climalake.plans import extract as extract_plan
 from climalake.plans.process import ProcessRun, run_process
 from climalake.session import scratch_path
+from climalake.sources import lake, responses
+from climalake.sources import requests as request_build
 from climalake.sources.lake import read_table
 
 TABLES = {
@@ -142,3 +145,118 @@ def duplicate_metadata_cities(spark: SparkSession, source_dir: str) -> DataFrame
 
 def city_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.city_name_variants(table(spark, source_dir, "clima_horario"))
+
+
+# --- extraction ---------------------------------------------------------------
+
+
+def response_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict and reason for every landed forecast response."""
+    landed = responses.distinct_responses(table(spark, source_dir, "respuestas_clima"))
+    return responses.response_report(responses.validate_forecast(landed))
+
+
+def hourly_unnest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per hour position of every valid forecast response."""
+    landed = responses.distinct_responses(table(spark, source_dir, "respuestas_clima"))
+    rows = responses.hourly_unnest(responses.validate_forecast(landed))
+    return rows.select("respuesta_id", "posicion", "time", *responses.D.HOURLY_VARIABLES)
+
+
+def geocode_first_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First result of every usable geocoding response as a metadata row."""
+    landed = responses.distinct_responses(table(spark, source_dir, "respuestas_geo"))
+    return responses.geocode_first_match(responses.validate_geocoding(landed))
+
+
+def _ingested_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows, _ = responses.ingest_forecast(table(spark, source_dir, "respuestas_clima"))
+    return rows
+
+
+def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History plus rows from landed responses, the latter with columns reversed and no hour key."""
+    history = table(spark, source_dir, "clima_horario")
+    landed = _ingested_rows(spark, source_dir)
+    reordered = landed.select(*[c for c in reversed(landed.columns) if c != "hora"])
+    return cleaning.union_batches(history, reordered).select(*schemas.RAW_WEATHER_COLUMNS)
+
+
+def forecast_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest landed forecast responses into a new raw table; returns the table read back."""
+    root = scratch_path(spark, "extract")
+    extract_plan.ingest_forecast_responses(
+        spark, table(spark, source_dir, "respuestas_clima"), f"{root}/raw/clima_horario",
+        f"{root}/quarantine/clima", f"{root}/raw/_ingested",
+    )
+    return lake.read_raw_weather(spark, f"{root}/raw/clima_horario")
+
+
+def metadata_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the metadata snapshot from landed geocoding responses; returns the table read back."""
+    root = scratch_path(spark, "extract")
+    extract_plan.refresh_metadata(
+        spark, table(spark, source_dir, "respuestas_geo"), f"{root}/raw/ciudades_metadata", f"{root}/quarantine/ciudades"
+    )
+    return lake.read_metadata(spark, f"{root}/raw/ciudades_metadata")
+
+
+def extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both extraction flows over landed responses, one report row per flow."""
+    root = scratch_path(spark, "extract")
+    reports = extract_plan.run_extract(
+        spark,
+        table(spark, source_dir, "respuestas_clima"),
+        table(spark, source_dir, "respuestas_geo"),
+        f"{root}/raw/clima_horario",
+        f"{root}/raw/ciudades_metadata",
+        f"{root}/quarantine",
+        f"{root}/raw/_ingested",
+    )
+    return extract_plan.reports_frame(spark, reports)
+
+
+def append_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lay the history out by date and hour, append rows from landed responses, read back."""
+    path = f"{scratch_path(spark, 'raw')}/clima_horario"
+    lake.append_partitioned(table(spark, source_dir, "clima_horario"), path)
+    lake.append_partitioned(_ingested_rows(spark, source_dir), path)
+    return lake.read_raw_weather(spark, path)
+
+
+def overwrite_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace a metadata table holding the current snapshot with one from landed searches."""
+    path = f"{scratch_path(spark, 'raw')}/ciudades_metadata"
+    lake.overwrite_snapshot(table(spark, source_dir, "ciudades_metadata"), path)
+    lake.overwrite_snapshot(responses.metadata_snapshot(table(spark, source_dir, "respuestas_geo")), path)
+    return lake.read_metadata(spark, path)
+
+
+def partition_pruned_scan(spark: SparkSession, source_dir: str, desde: str = "2024-07-01", hasta: str = "2024-07-07") -> DataFrame:
+    """Raw rows of a date range; on a partitioned table only those folders are listed and read."""
+    return lake.read_raw_range(spark, f"{source_dir.rstrip('/')}/clima_horario.parquet", desde, hasta)
+
+
+def forecast_request_build(
+    spark: SparkSession, source_dir: str, base_url: str = "https://api.meteo.example/v1/forecast",
+    desde: str = "2025-01-15", hasta: str = "2025-01-15",
+) -> DataFrame:
+    """Forecast request of every configured city for a date range."""
+    return request_build.forecast_requests(table(spark, source_dir, "ciudades"), desde, hasta, base_url)
+
+
+def geocode_request_build(
+    spark: SparkSession, source_dir: str, base_url: str = "https://geocoding.meteo.example/v1/search"
+) -> DataFrame:
+    """Geocoding search of every configured city."""
+    return request_build.geocode_requests(table(spark, source_dir, "ciudades"), base_url)
+
+
+def backfill_requests(
+    spark: SparkSession, source_dir: str, desde: str = "2024-12-01", hasta: str = "2024-12-31",
+    base_url: str = "https://api.meteo.example/v1/forecast",
+) -> DataFrame:
+    """Requests for configured city-days missing from the raw history."""
+    return request_build.backfill_requests(
+        table(spark, source_dir, "ciudades"), table(spark, source_dir, "clima_horario"), desde, hasta, base_url
+    )

@@ -132,7 +132,7 @@ def append_partitioned(
     )
 
 
-def _stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Materialise a DataFrame in the shared scratch folder and read it back."""
     spark = df.sparkSession
     staging = scratch_path(spark, label)
@@ -157,7 +157,7 @@ def overwrite_snapshot(
     stored = stored_schema(spark, path, fmt)
     if stored is not None:
         _check_schema(df.schema, stored, "snapshot")
-    staged, staging = _stage(df.select(*expected.fieldNames()), "snapshot")
+    staged, staging = stage(df.select(*expected.fieldNames()), "snapshot")
     try:
         rows = staged.count()
         if rows == 0:
@@ -177,7 +177,7 @@ def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", stage:
     spark = df.sparkSession
     staging = None
     if stage:
-        df, staging = _stage(df, "rebuild")
+        df, staging = stage(df, "rebuild")
     try:
         writer = df.write.format(fmt).mode("overwrite")
         if fmt == "delta":
@@ -191,3 +191,14 @@ def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", stage:
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table just written, with its declared schema."""
     return read_table(spark, path, schema, fmt)
+
+
+def read_raw_range(spark: SparkSession, path: str, desde: str, hasta: str, fmt: str = "parquet") -> DataFrame:
+    """Raw hourly rows with ``desde <= fecha <= hasta`` as text.
+
+    The filter is on the ``fecha`` partition key, so a partitioned table only
+    lists and reads the folders in range; on a single file it becomes a
+    Parquet row-group filter.
+    """
+    raw = read_raw_weather(spark, path, fmt)
+    return raw.where((F.col("fecha") >= F.lit(desde)) & (F.col("fecha") <= F.lit(hasta)))
