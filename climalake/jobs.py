@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake import schemas
-from climalake.operators import cleaning, quality, summaries
+from climalake.operators import cleaning, geo, metadata, models, quality, sequences, stats, summaries
 from climalake.plans import extract as extract_plan
 from climalake.plans.process import ProcessRun, run_process
 from climalake.session import scratch_path
@@ -260,3 +260,97 @@ def backfill_requests(
     return request_build.backfill_requests(
         table(spark, source_dir, "ciudades"), table(spark, source_dir, "clima_horario"), desde, hasta, base_url
     )
+
+
+# --- sequences, statistics, geography, metadata, models ------------------------
+
+
+def wind_alert_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.wind_alert_episodes(latest_rows(spark, source_dir))
+
+
+def cold_band_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.cold_band_streaks(latest_rows(spark, source_dir))
+
+
+def rolling_24h_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.rolling_24h_precipitation(latest_rows(spark, source_dir))
+
+
+def interpolate_missing_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.interpolate_missing_temperature(table(spark, source_dir, "clima_horario"))
+
+
+def forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.forecast_revisions(table(spark, source_dir, "clima_horario"))
+
+
+def forecast_error_by_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.forecast_error_by_lead(table(spark, source_dir, "clima_horario"))
+
+
+def daily_temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.daily_temperature_anomaly(latest_rows(spark, source_dir))
+
+
+def temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.temperature_trend(latest_rows(spark, source_dir))
+
+
+def humidity_temperature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.humidity_temperature_correlation(latest_rows(spark, source_dir))
+
+
+def approx_temperature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.approx_temperature_quantiles(latest_rows(spark, source_dir))
+
+
+def approx_distinct_cities_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.approx_distinct_cities_per_day(table(spark, source_dir, "clima_horario"))
+
+
+def heavy_hitter_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.heavy_hitter_cities(table(spark, source_dir, "clima_horario"))
+
+
+def sample_raw_hourly(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return stats.sample_rows(table(spark, source_dir, "clima_horario"), fraction, seed)
+
+
+def nearest_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.nearest_cities(table(spark, source_dir, "ciudades"))
+
+
+def geocode_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.geocode_drift(table(spark, source_dir, "ciudades"), table(spark, source_dir, "ciudades_metadata"))
+
+
+def metadata_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    new = responses.metadata_snapshot(table(spark, source_dir, "respuestas_geo"))
+    return metadata.metadata_diff(table(spark, source_dir, "ciudades_metadata"), new)
+
+
+def metadata_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the snapshot from landed searches into a metadata table by name; returns the table."""
+    path = f"{scratch_path(spark, 'raw')}/ciudades_metadata"
+    lake.overwrite_snapshot(table(spark, source_dir, "ciudades_metadata"), path)
+    new = responses.metadata_snapshot(table(spark, source_dir, "respuestas_geo"))
+    merged = metadata.metadata_upsert(lake.read_metadata(spark, path), new)
+    lake.overwrite_with_schema(merged, path, staged=True)
+    return lake.read_metadata(spark, path)
+
+
+def stale_cities(spark: SparkSession, source_dir: str, referencia: str = "2024-12-31", dias: int = 7) -> DataFrame:
+    return metadata.stale_cities(table(spark, source_dir, "ciudades"), table(spark, source_dir, "clima_horario"), referencia, dias)
+
+
+def city_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.city_climate_clusters(latest_rows(spark, source_dir))
+
+
+def rain_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.rain_classifier(latest_rows(spark, source_dir))
+
+
+def next_hour_temperature_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.next_hour_temperature_model(latest_rows(spark, source_dir))

@@ -36,15 +36,23 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
     return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
 
 
-def fill_nulls(df: DataFrame, number_fill=D.NUMBER_FILL, text_fill: str = D.TEXT_FILL) -> DataFrame:
+def fill_nulls(
+    df: DataFrame,
+    number_fill=D.NUMBER_FILL,
+    text_fill: str = D.TEXT_FILL,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Null or NaN numbers become ``number_fill``; null text becomes ``text_fill``.
 
-    Other types are left alone, and empty strings are not missing.
+    Other types are left alone, and empty strings are not missing.  With
+    ``columns`` only those are filled.
     """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        if columns is not None and f.name not in columns:
+            pass
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.coalesce(nan_to_null(c), F.lit(number_fill).cast(f.dataType))
         elif isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)):
             c = F.coalesce(c, F.lit(number_fill).cast(f.dataType))

@@ -168,15 +168,15 @@ def overwrite_snapshot(
     return rows
 
 
-def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", stage: bool = False) -> None:
+def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", staged: bool = False) -> None:
     """Replace a table's rows and schema in one write.
 
-    With ``stage`` the rows are materialised first, so a failing computation
+    With ``staged`` the rows are materialised first, so a failing computation
     never starts the overwrite and a table may be rebuilt from its own rows.
     """
     spark = df.sparkSession
     staging = None
-    if stage:
+    if staged:
         df, staging = stage(df, "rebuild")
     try:
         writer = df.write.format(fmt).mode("overwrite")
