@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from climalake import schemas
 from climalake.operators import cleaning, geo, metadata, models, quality, sequences, stats, summaries
 from climalake.plans import extract as extract_plan
+from climalake.plans import refresh as refresh_plan
 from climalake.plans.process import ProcessRun, run_process
 from climalake.session import scratch_path
+from climalake.sources import fetch as fetch_stage
 from climalake.sources import lake, responses
 from climalake.sources import requests as request_build
 from climalake.sources.lake import read_table
@@ -354,3 +356,99 @@ def rain_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_hour_temperature_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.next_hour_temperature_model(latest_rows(spark, source_dir))
+
+
+# --- refresh runs ----------------------------------------------------------------
+
+
+def _raw_history(spark: SparkSession, source_dir: str, root: str) -> str:
+    """Lay the raw history out as the lake's partitioned raw table."""
+    path = f"{root}/raw/clima_horario"
+    lake.append_partitioned(table(spark, source_dir, "clima_horario"), path)
+    return path
+
+
+def lake_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append newly landed forecasts to the raw history and rebuild the processed tables."""
+    root = scratch_path(spark, "lake")
+    raw_path = _raw_history(spark, source_dir, root)
+    run = refresh_plan.refresh_lake(
+        spark,
+        table(spark, source_dir, "respuestas_clima"),
+        raw_path,
+        table(spark, source_dir, "ciudades_metadata"),
+        f"{root}/processed/clima_horario",
+        f"{root}/processed/resumen_diario",
+        f"{root}/quarantine/clima",
+        f"{root}/raw/_ingested",
+    )
+    return run.hourly
+
+
+def hourly_upsert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change set that newly landed forecasts make to the latest hourly rows, applied to a processed table."""
+    root = scratch_path(spark, "lake")
+    history = table(spark, source_dir, "clima_horario")
+    meta = table(spark, source_dir, "ciudades_metadata")
+    hourly_path = f"{root}/processed/clima_horario"
+    from climalake.plans.process import process_hourly
+
+    lake.upsert_by_key(process_hourly(history, meta), hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha")
+    staged, staging = lake.stage(
+        refresh_plan.hourly_upsert_changes(history, _ingested_rows(spark, source_dir)), "changes"
+    )
+    changed = refresh_plan.processed_rows(staged.drop("accion"), meta)
+    lake.upsert_by_key(changed, hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha")
+    return staged
+
+
+def incremental_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary rows of the city-days newly landed forecasts touch, replaced in the summary table."""
+    root = scratch_path(spark, "lake")
+    history = table(spark, source_dir, "clima_horario")
+    meta = table(spark, source_dir, "ciudades_metadata")
+    summary_path = f"{root}/processed/resumen_diario"
+    lake.upsert_by_key(daily_summary_unwritten(spark, source_dir), summary_path, ["city", "fecha"], schemas.DAILY_SUMMARY)
+    staged, staging = lake.stage(
+        refresh_plan.incremental_daily_summary(history, _ingested_rows(spark, source_dir), meta), "touched"
+    )
+    lake.upsert_by_key(staged, summary_path, ["city", "fecha"], schemas.DAILY_SUMMARY)
+    return staged
+
+
+# --- live service ------------------------------------------------------------------
+
+
+def _land(spark: SparkSession, fetched: DataFrame, label: str, schema) -> DataFrame:
+    """Land fetched responses once and read them back, so no later action repeats a request."""
+    path = f"{scratch_path(spark, label)}/respuestas"
+    run_id = path.rsplit("/", 2)[-2]
+    landed = fetch_stage.with_response_ids(fetched, run_id)
+    landed.select(*schema.fieldNames()).write.parquet(path)
+    return lake.read_table(spark, path, schema)
+
+
+def forecast_fetch(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Send today's forecast request of every configured city to the live service; returns the landed responses."""
+    reqs = request_build.forecast_requests(table(spark, source_dir, "ciudades"), run_date, run_date)
+    return _land(spark, fetch_stage.fetch(reqs), "forecast-fetch", schemas.FORECAST_RESPONSES)
+
+
+def geocode_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Send the geocoding search of every configured city to the live service; returns the landed responses."""
+    reqs = request_build.geocode_requests(table(spark, source_dir, "ciudades"))
+    return _land(spark, fetch_stage.fetch(reqs), "geocode-fetch", schemas.GEOCODING_RESPONSES)
+
+
+def forecast_extract_job(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Fetch today's forecast of every configured city and append the valid rows to a raw table.
+
+    Responses are landed first; rejected ones (including unreachable service)
+    are quarantined.  Returns the verdict of every landed response.
+    """
+    landed = forecast_fetch(spark, source_dir, run_date)
+    root = scratch_path(spark, "extract")
+    extract_plan.ingest_forecast_responses(
+        spark, landed, f"{root}/raw/clima_horario", f"{root}/quarantine/clima", f"{root}/raw/_ingested"
+    )
+    return responses.response_report(responses.validate_forecast(landed))

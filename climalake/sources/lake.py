@@ -202,3 +202,49 @@ def read_raw_range(spark: SparkSession, path: str, desde: str, hasta: str, fmt:
     """
     raw = read_raw_weather(spark, path, fmt)
     return raw.where((F.col("fecha") >= F.lit(desde)) & (F.col("fecha") <= F.lit(hasta)))
+
+
+def upsert_by_key(
+    changes: DataFrame,
+    path: str,
+    keys: list[str],
+    schema: T.StructType,
+    partition_by: str | None = None,
+    fmt: str = "parquet",
+    replaced: DataFrame | None = None,
+) -> None:
+    """Replace every row of the keys in ``changes`` with the rows of ``changes``.
+
+    Keys absent from the table are inserted; other keys are untouched.
+    ``replaced`` (key columns, plus the partition column when partitioned)
+    names further keys whose rows are removed even though ``changes`` has
+    none for them.  With
+    ``partition_by`` only the partitions that ``changes`` touches are read and
+    rewritten (dynamic partition overwrite); the touched partition values are
+    a small list, one per day.  The merged partitions are staged first, since
+    they are read from the table they replace.  Delta tables merge atomically;
+    on Parquet a reader may see a partition mid-rewrite.
+    """
+    spark = changes.sparkSession
+    changes = changes.select(*schema.fieldNames())
+    if not table_exists(spark, path):
+        writer = changes.write.format(fmt).mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).save(path)
+        return
+    current = read_table(spark, path, schema, fmt)
+    key_cols = keys + ([partition_by] if partition_by and partition_by not in keys else [])
+    gone = changes.select(*key_cols)
+    if replaced is not None:
+        gone = gone.unionByName(replaced.select(*key_cols))
+    if partition_by:
+        touched = [r[0] for r in gone.select(partition_by).distinct().collect()]
+        current = current.where(F.col(partition_by).isin(touched))
+    kept = current.join(gone.select(*keys).distinct(), keys, "left_anti")
+    merged, staging = stage(kept.unionByName(changes), "upsert")
+    try:
+        writer = merged.write.format(fmt).mode("overwrite")
+        if partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer.save(path)
+    finally:
+        remove_own_folder(spark, staging)
