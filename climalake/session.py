@@ -29,7 +29,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "climalake", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "climalake",
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A local session with the recommended settings and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -41,6 +46,8 @@ def local_session(app_name: str = "climalake", cores: str = "*", shuffle_partiti
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_SETTING, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -51,15 +58,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local session may get a folder of its own, and only when none is set.
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="climalake-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="climalake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
