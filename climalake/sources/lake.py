@@ -236,15 +236,30 @@ def upsert_by_key(
     gone = changes.select(*key_cols)
     if replaced is not None:
         gone = gone.unionByName(replaced.select(*key_cols))
+    whole_table = partition_by is None
     if partition_by:
         touched = [r[0] for r in gone.select(partition_by).distinct().collect()]
-        current = current.where(F.col(partition_by).isin(touched))
-    kept = current.join(gone.select(*keys).distinct(), keys, "left_anti")
+        scope = current.where(F.col(partition_by).isin(touched))
+    else:
+        scope = current
+    kept = scope.join(gone.select(*keys).distinct(), keys, "left_anti")
     merged, staging = stage(kept.unionByName(changes), "upsert")
     try:
+        if partition_by:
+            left = {r[0] for r in merged.select(partition_by).distinct().collect()}
+            if set(touched) - left:
+                # A dynamic overwrite cannot empty a partition: rewrite the whole table instead.
+                remove_own_folder(spark, staging)
+                rest = current.where(~F.col(partition_by).isin(touched))
+                merged, staging = stage(rest.unionByName(kept).unionByName(changes), "upsert")
+                whole_table = True
         writer = merged.write.format(fmt).mode("overwrite")
         if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+            writer = writer.partitionBy(partition_by)
+            if not whole_table:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            else:
+                writer = writer.option("partitionOverwriteMode", "static")
         writer.save(path)
     finally:
         remove_own_folder(spark, staging)
