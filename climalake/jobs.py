@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake import schemas
-from climalake.operators import cleaning, geo, metadata, models, quality, sequences, stats, summaries
+from climalake.operators import cleaning, enrich, geo, metadata, models, quality, sequences, stats, summaries
 from climalake.plans import extract as extract_plan
 from climalake.plans import refresh as refresh_plan
 from climalake.plans.process import ProcessRun, run_process
@@ -452,3 +452,58 @@ def forecast_extract_job(spark: SparkSession, source_dir: str, run_date: str | N
         spark, landed, f"{root}/raw/clima_horario", f"{root}/quarantine/clima", f"{root}/raw/_ingested"
     )
     return responses.response_report(responses.validate_forecast(landed))
+
+
+# --- single steps of the processing and extraction runs --------------------------
+
+
+def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw hourly table, all rows and columns, read with its declared schema."""
+    return table(spark, source_dir, "clima_horario")
+
+
+def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw hourly rows with the processed column names, all renamed at once."""
+    return cleaning.rename_columns(table(spark, source_dir, "clima_horario"))
+
+
+def fill_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renamed raw rows with missing numbers as 0 and missing text as the fill label."""
+    return cleaning.fill_nulls(cleaning.rename_columns(table(spark, source_dir, "clima_horario")))
+
+
+def cast_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest rows with humidity and weather code truncated to whole numbers and time parsed, written back as text."""
+    return cleaning.timestamp_to_text(cleaning.cast_types(latest_rows(spark, source_dir)))
+
+
+def _derived(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
+    derived = enrich.derive_weather_columns(cleaning.cast_types(latest_rows(spark, source_dir)))
+    return cleaning.timestamp_to_text(derived).select("city", "time_utc", "temperatura_c", "viento_kmh", column)
+
+
+def temperature_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cold, mild or warm band of every latest hourly reading."""
+    return _derived(spark, source_dir, "temperatura_categoria")
+
+
+def wind_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wind alert flag of every latest hourly reading."""
+    return _derived(spark, source_dir, "alerta_viento")
+
+
+def wind_chill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apparent temperature of every latest hourly reading."""
+    return _derived(spark, source_dir, "sensacion_termica_c")
+
+
+def enrich_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed hourly rows joined to location metadata, without writing a table."""
+    from climalake.plans.process import process_hourly
+
+    return process_hourly(table(spark, source_dir, "clima_horario"), table(spark, source_dir, "ciudades_metadata"))
+
+
+def partition_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows from landed forecasts with request provenance and text date and hour keys."""
+    return _ingested_rows(spark, source_dir)

@@ -49,3 +49,12 @@ def test_validity_and_unnest(spark, data_dir, scale):
     got = jobs.hourly_unnest(spark, d).toPandas()
     expected = con.execute(HOURLY_UNNEST_SQL).df()
     frames_equal(got, expected, ["respuesta_id", "posicion"])
+
+
+def test_forecast_rows(spark, data_dir):
+    from climalake.sources.responses import FORECAST_ROWS_SQL
+
+    d = f"{data_dir}/odd"
+    got = jobs.partition_keys(spark, d).toPandas()
+    want = duck(d, "respuestas_clima").execute(FORECAST_ROWS_SQL).df()
+    frames_equal(got, want, list(got.columns))
