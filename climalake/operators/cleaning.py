@@ -127,8 +127,9 @@ def _filled(c: str, fill: str = "0.0") -> str:
     return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, {fill})"
 
 
-# Reference SQL (DuckDB) of the latest hourly rows: renamed, filled, newest extraction per city-hour.
-LATEST_HOURLY_SQL = f"""
+def latest_hourly_sql(source: str = "clima_horario") -> str:
+    """Reference SQL (DuckDB) of the latest hourly rows of a raw-table query or view."""
+    return f"""
 SELECT time_utc, temperatura_c, humidity_pct, viento_kmh, precipitacion_mm, weather_code,
        city, latitud, longitud, fecha_extraccion, fecha, hora
 FROM (
@@ -150,6 +151,10 @@ FROM (
            coalesce(fecha_extraccion, 'Sin dato') AS fecha_extraccion,
            coalesce(fecha, 'Sin dato') AS fecha,
            coalesce(hora, 'Sin dato') AS hora
-    FROM clima_horario))
+    FROM {source}))
 WHERE rn = 1
 """
+
+
+# Reference SQL (DuckDB) of the latest hourly rows: renamed, filled, newest extraction per city-hour.
+LATEST_HOURLY_SQL = latest_hourly_sql()

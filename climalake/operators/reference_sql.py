@@ -7,6 +7,12 @@ and sums use the same six-decimal fixing as the operators.
 """
 
 from climalake.operators.cleaning import LATEST_HOURLY_SQL
+from climalake.sources.responses import (
+    FORECAST_ROWS_SQL,
+    FORECAST_VALIDITY_SQL,
+    GEOCODING_USABLE_SQL,
+    METADATA_SNAPSHOT_SQL,
+)
 
 _L = f"({LATEST_HOURLY_SQL})"
 
@@ -181,3 +187,126 @@ SELECT city, time_utc, CAST(n AS BIGINT) AS extracciones, f0 AS primera_extracci
        t0 AS temp_primera, t1 AS temp_ultima, t1 - t0 AS revision_c
 FROM a WHERE n >= 2
 """
+
+_RAW_COLUMNS = (
+    '"time", temperature_2m, relative_humidity_2m, wind_speed_10m, precipitation, weather_code, '
+    "ciudad, latitud, longitud, fecha_extraccion, fecha, hora"
+)
+
+UNION_BATCHES_SQL = f"""
+SELECT {_RAW_COLUMNS} FROM clima_horario
+UNION ALL
+SELECT "time", temperature_2m, relative_humidity_2m, wind_speed_10m, precipitation, weather_code,
+       ciudad, latitud, longitud, fecha_extraccion, fecha, CAST(NULL AS VARCHAR) AS hora
+FROM ({FORECAST_ROWS_SQL})
+"""
+
+APPEND_PARTITIONED_SQL = f"""
+SELECT {_RAW_COLUMNS} FROM clima_horario
+UNION ALL
+SELECT {_RAW_COLUMNS} FROM ({FORECAST_ROWS_SQL})
+"""
+
+PARTITION_PRUNED_SCAN_SQL = f"""
+SELECT {_RAW_COLUMNS} FROM clima_horario WHERE fecha >= '2024-07-01' AND fecha <= '2024-07-07'
+"""
+
+FORECAST_REQUEST_BUILD_SQL = """
+SELECT ciudad_id, nombre, latitud, longitud,
+       'https://api.meteo.example/v1/forecast?latitude=' || CAST(latitud AS VARCHAR) || '&longitude=' || CAST(longitud AS VARCHAR)
+       || '&hourly=temperature_2m%2Crelative_humidity_2m%2Cwind_speed_10m%2Cprecipitation%2Cweather_code'
+       || '&start_date=2025-01-15&end_date=2025-01-15&timezone=America%2FArgentina%2FBuenos_Aires&wind_speed_unit=kmh' AS url
+FROM ciudades
+"""
+
+GEOCODE_REQUEST_BUILD_SQL = """
+SELECT ciudad_id, nombre,
+       'https://geocoding.meteo.example/v1/search?name=' || replace(url_encode(nombre), '%20', '+')
+       || '&count=1&language=es&format=json' AS url
+FROM ciudades
+"""
+
+INTERPOLATE_MISSING_TEMPERATURE_SQL = f"""
+WITH r AS (
+  SELECT ciudad, "time", temperature_2m AS t,
+         row_number() OVER (PARTITION BY ciudad, "time"
+                            ORDER BY fecha_extraccion DESC, (temperature_2m IS NULL OR isnan(temperature_2m)) ASC,
+                                     temperature_2m DESC NULLS LAST) AS rn
+  FROM clima_horario WHERE ciudad IS NOT NULL),
+l AS (SELECT ciudad, "time", t, {_hour_no('"time"')} AS h, (t IS NULL OR isnan(t)) AS miss FROM r WHERE rn = 1),
+m AS (SELECT * FROM l WHERE miss),
+k AS (SELECT * FROM l WHERE NOT miss),
+b AS (SELECT m.ciudad, m."time", m.h, max(k.h) AS ha, arg_max(k."time", k.h) AS antes, arg_max(k.t, k.h) AS va
+      FROM m JOIN k ON k.ciudad = m.ciudad AND k.h BETWEEN m.h - 6 AND m.h - 1 GROUP BY m.ciudad, m."time", m.h),
+a AS (SELECT m.ciudad, m."time", min(k.h) AS hb, arg_min(k."time", k.h) AS despues, arg_min(k.t, k.h) AS vb
+      FROM m JOIN k ON k.ciudad = m.ciudad AND k.h BETWEEN m.h + 1 AND m.h + 6 GROUP BY m.ciudad, m."time")
+SELECT b.ciudad, b."time", b.antes, a.despues,
+       b.va + (a.vb - b.va) * (CAST(b.h - b.ha AS DOUBLE) / CAST(a.hb - b.ha AS DOUBLE)) AS temperatura_interpolada
+FROM b JOIN a ON a.ciudad = b.ciudad AND a."time" = b."time"
+"""
+
+HEAVY_HITTER_CITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, ciudad) AS INTEGER) AS rango, ciudad, CAST(n AS DOUBLE) AS filas_aprox
+FROM (SELECT ciudad, count(*) AS n FROM clima_horario WHERE ciudad IS NOT NULL GROUP BY ciudad
+      ORDER BY n DESC, ciudad LIMIT 10)
+"""
+
+DUPLICATE_METADATA_CITIES_SQL = f"""
+WITH d AS (SELECT ciudad_nombre, count(*) AS n, list_sort(list(geo_id)) AS ids
+           FROM ciudades_metadata GROUP BY ciudad_nombre HAVING count(*) >= 2),
+h AS (SELECT city, count(*) AS c FROM {_L} GROUP BY city)
+SELECT d.ciudad_nombre, CAST(d.n AS BIGINT) AS filas_metadata, d.ids AS geo_ids, CAST(coalesce(h.c, 0) AS BIGINT) AS horas_afectadas
+FROM d LEFT JOIN h ON h.city = d.ciudad_nombre
+"""
+
+
+def _fill_sql(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0.0)"
+
+
+_ORDER_FILLED = ", ".join(
+    f"{_fill_sql(c)} DESC"
+    for c in ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation", "weather_code", "latitud", "longitud"]
+)
+
+FORECAST_ERROR_BY_LEAD_SQL = f"""
+WITH r AS (SELECT * FROM clima_horario WHERE ciudad IS NOT NULL),
+f AS (SELECT ciudad, "time", fecha_extraccion AS fe, temperature_2m AS ft
+      FROM (SELECT *, row_number() OVER (PARTITION BY ciudad, "time"
+                                         ORDER BY fecha_extraccion DESC, {_ORDER_FILLED}, fecha DESC, hora DESC) AS rn
+            FROM r) WHERE rn = 1),
+u AS (SELECT r.temperature_2m AS t, f.ft,
+             epoch(strptime(r."time", '%Y-%m-%dT%H:%M')) - epoch(CAST(r.fecha_extraccion AS TIMESTAMP)) AS secs
+      FROM r JOIN f ON r.ciudad = f.ciudad AND r."time" = f."time"
+      WHERE r.temperature_2m IS NOT NULL AND NOT isnan(r.temperature_2m) AND f.ft IS NOT NULL AND NOT isnan(f.ft)
+        AND r.fecha_extraccion < f.fe)
+SELECT CAST(CASE WHEN secs > 0 THEN floor(secs / 3600) ELSE 0 END AS INTEGER) AS anticipacion_h,
+       CAST(count(*) AS BIGINT) AS filas,
+       CAST(sum(CAST(abs(t - ft) AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS error_medio_abs
+FROM u GROUP BY 1
+"""
+
+METADATA_UPSERT_SQL = f"""
+WITH n AS ({METADATA_SNAPSHOT_SQL})
+SELECT * FROM ciudades_metadata m WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ciudad_nombre = m.ciudad_nombre)
+UNION ALL
+SELECT * FROM n
+"""
+
+EXTRACT_JOB_SQL = f"""
+WITH v AS ({FORECAST_VALIDITY_SQL}),
+rows AS ({FORECAST_ROWS_SQL}),
+g AS ({GEOCODING_USABLE_SQL}),
+s AS ({METADATA_SNAPSHOT_SQL})
+SELECT 'clima' AS flujo, CAST((SELECT count(*) FROM rows) AS BIGINT) AS filas_escritas,
+       CAST((SELECT count(*) FROM v WHERE NOT valido) AS BIGINT) AS respuestas_rechazadas,
+       CAST((SELECT count(DISTINCT ciudad) FROM rows) AS BIGINT) AS ciudades
+UNION ALL
+SELECT 'ciudades', CAST((SELECT count(*) FROM s) AS BIGINT),
+       CAST((SELECT count(*) FROM g WHERE NOT utilizable) AS BIGINT),
+       CAST((SELECT count(DISTINCT ciudad_nombre) FROM s) AS BIGINT)
+"""
+
+WIND_ALERTS_SQL = f"""
+SELECT city, time_utc, viento_kmh, fecha_extraccion FROM {_L} WHERE viento_kmh > 50
+"""

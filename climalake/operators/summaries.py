@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake import defaults as D
-from climalake.operators.cleaning import LATEST_HOURLY_SQL
+from climalake.operators.cleaning import LATEST_HOURLY_SQL, latest_hourly_sql
+from climalake.sources.responses import FORECAST_ROWS_SQL
 from climalake.functions.numeric import EXACT_SUM_TYPE, exact_mean, exact_sum, round_half_even_scaled
 
 r2 = round_half_even_scaled
@@ -212,3 +213,13 @@ GROUP BY city, fecha
 
 PROCESSED_HOURLY_SQL = processed_hourly_sql(LATEST_HOURLY_SQL)
 DAILY_SUMMARY_SQL = daily_summary_sql(PROCESSED_HOURLY_SQL)
+
+DAILY_REPORT_SQL = f"""
+SELECT city, fecha, temp_max_c, temp_min_c, temp_promedio_c, precipitacion_total, horas_con_alerta
+FROM ({DAILY_SUMMARY_SQL}) ORDER BY city, fecha
+"""
+
+# Reference SQL of the processed hourly rows over the history plus rows from landed forecasts.
+REFRESHED_HOURLY_SQL = processed_hourly_sql(
+    latest_hourly_sql(f"(SELECT * FROM clima_horario UNION ALL SELECT * FROM ({FORECAST_ROWS_SQL}))")
+)

@@ -252,3 +252,41 @@ SELECT u.time, u.temperature_2m, u.relative_humidity_2m, u.wind_speed_10m, u.pre
        substr(u.time, 1, 10) AS fecha, substr(u.time, 12, 2) AS hora
 FROM ({HOURLY_UNNEST_SQL}) u JOIN ({FORECAST_VALIDITY_SQL}) v USING (respuesta_id)
 """
+
+_GEO_COLUMNS_SQL = """
+       CAST(json_extract(body, '$.results[0].id') AS BIGINT) AS geo_id,
+       json_extract_string(body, '$.results[0].name') AS geo_nombre,
+       CAST(json_extract(body, '$.results[0].latitude') AS DOUBLE) AS latitud,
+       CAST(json_extract(body, '$.results[0].longitude') AS DOUBLE) AS longitud,
+       CAST(json_extract(body, '$.results[0].elevation') AS DOUBLE) AS elevacion_m,
+       json_extract_string(body, '$.results[0].country') AS pais,
+       json_extract_string(body, '$.results[0].country_code') AS codigo_pais,
+       json_extract_string(body, '$.results[0].admin1') AS provincia,
+       json_extract_string(body, '$.results[0].timezone') AS zona_horaria,
+       CAST(json_extract(body, '$.results[0].population') AS BIGINT) AS poblacion"""
+
+# Reference SQL of the usability verdict of each distinct geocoding response.
+GEOCODING_USABLE_SQL = """
+SELECT respuesta_id, nombre, status, body, fetched_at,
+       CASE WHEN status = 200 AND json_valid(body)
+            THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results') = 'ARRAY', false)
+                 AND coalesce(json_array_length(body, '$.results') > 0, false)
+            ELSE false END AS utilizable
+FROM (SELECT DISTINCT ON (respuesta_id) * FROM respuestas_geo ORDER BY respuesta_id)
+"""
+
+# Reference SQL of the first result of every usable geocoding response.
+GEOCODE_FIRST_MATCH_SQL = f"""
+SELECT respuesta_id, nombre AS ciudad_nombre,{_GEO_COLUMNS_SQL},
+       fetched_at AS fecha_extraccion
+FROM ({GEOCODING_USABLE_SQL}) WHERE utilizable
+"""
+
+# Reference SQL of the metadata snapshot: newest usable search per name, first result only.
+METADATA_SNAPSHOT_SQL = f"""
+SELECT ciudad_nombre, geo_id, geo_nombre, latitud, longitud, elevacion_m, pais, codigo_pais, provincia,
+       zona_horaria, poblacion, fecha_extraccion
+FROM (SELECT *, row_number() OVER (PARTITION BY ciudad_nombre ORDER BY fecha_extraccion DESC, respuesta_id DESC) AS rn
+      FROM ({GEOCODE_FIRST_MATCH_SQL}))
+WHERE rn = 1
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from climalake import jobs
 from climalake.operators import reference_sql as R
+from climalake.sources import responses as RS
 
 from conftest import duck, frames_equal
 
@@ -25,7 +26,20 @@ REPORTS = {
     "stale_cities": (R.STALE_CITIES_SQL, ["ciudad_id"]),
     "backfill_requests": (R.BACKFILL_REQUESTS_SQL, ["ciudad_id", "fecha"]),
     "forecast_revisions": (R.FORECAST_REVISIONS_SQL, ["city", "time_utc"]),
+    "geocode_first_match": (RS.GEOCODE_FIRST_MATCH_SQL, ["respuesta_id"]),
+    "metadata_refresh_job": (RS.METADATA_SNAPSHOT_SQL, ["ciudad_nombre"]),
+    "union_batches": (R.UNION_BATCHES_SQL, []),
+    "partition_pruned_scan": (R.PARTITION_PRUNED_SCAN_SQL, []),
+    "forecast_request_build": (R.FORECAST_REQUEST_BUILD_SQL, ["ciudad_id"]),
+    "geocode_request_build": (R.GEOCODE_REQUEST_BUILD_SQL, ["ciudad_id"]),
+    "interpolate_missing_temperature": (R.INTERPOLATE_MISSING_TEMPERATURE_SQL, ["ciudad", "time"]),
+    "heavy_hitter_cities": (R.HEAVY_HITTER_CITIES_SQL, ["rango"]),
+    "duplicate_metadata_cities": (R.DUPLICATE_METADATA_CITIES_SQL, ["ciudad_nombre"]),
+    "forecast_error_by_lead": (R.FORECAST_ERROR_BY_LEAD_SQL, ["anticipacion_h"]),
+    "metadata_upsert": (R.METADATA_UPSERT_SQL, []),
+    "extract_job": (R.EXTRACT_JOB_SQL, ["flujo"]),
 }
+TABLES = ("clima_horario", "ciudades_metadata", "ciudades", "respuestas_clima", "respuestas_geo")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -34,8 +48,10 @@ def test_report_matches_reference_sql(spark, data_dir, scale, name):
     sql, keys = REPORTS[name]
     d = f"{data_dir}/{scale}"
     got = getattr(jobs, name)(spark, d).toPandas()
-    want = duck(d, "clima_horario", "ciudades_metadata", "ciudades").execute(sql).df()
+    want = duck(d, *TABLES).execute(sql).df()
     for c in got.columns:
         if got[c].dtype != want[c].dtype and got[c].dtype.kind in "iu":
             want[c] = want[c].astype(got[c].dtype)
-    frames_equal(got, want, keys)
+        if len(got) and isinstance(got[c].iloc[0], (list, tuple)) or c == "geo_ids":
+            got[c], want[c] = got[c].map(tuple), want[c].map(tuple)
+    frames_equal(got, want, keys or list(got.columns))
