@@ -73,10 +73,14 @@ def test_coordinates_round_trip_as_shortest_text(spark, data_dir):
         assert r.a == repr(r.latitud) and r.b == repr(r.longitud)
 
 
-def test_nearest_cities_equal_brute_force(spark):
+@pytest.mark.parametrize("layout", ["spread", "dense"])
+def test_nearest_cities_equal_brute_force(spark, layout):
     rnd = random.Random(11)
     pts = [(i, round(rnd.uniform(-55, -20), 4), round(rnd.uniform(-75, -50), 4)) for i in range(1, 120)]
     pts += [(200, pts[0][1], pts[0][2]), (201, pts[0][1], pts[0][2]), (202, 60.0, 100.0)]  # shared site, far point
+    if layout == "dense":
+        # Most cities packed into a few metres: distinct sites of one tiny cluster.
+        pts += [(1000 + i, -34.6 + rnd.uniform(0, 5e-5), -58.4 + rnd.uniform(0, 5e-5)) for i in range(300)]
     cities = spark.createDataFrame([(i, f"c{i}", a, b) for i, a, b in pts], schemas.CITIES)
     got = {(r.ciudad_id, r.rango): (r.vecino_id, r.distancia_km) for r in geo.nearest_cities(cities).collect()}
     def hav(a, b, c, d):
