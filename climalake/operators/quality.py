@@ -60,7 +60,7 @@ def raw_row_checks(raw: DataFrame) -> DataFrame:
             F.lit(True),
         ),
         "ciudad_nula": F.col("ciudad").isNull(),
-        "ciudad_con_espacios": F.coalesce(F.col("ciudad").rlike(r"^\s|\s$"), F.lit(False)),
+        "ciudad_con_espacios": F.coalesce(F.col("ciudad").rlike(r"(?U)^\s|\s$"), F.lit(False)),
         "medida_nula": any_null,
         "medida_nan": any_nan,
         "humedad_fuera_de_rango": F.coalesce((h < 0) | (h > 100), F.lit(False)),

@@ -86,6 +86,7 @@ GEOCODING_RESULT = _struct(
     ]
 )
 GEOCODING_BODY = _struct([("results", T.ArrayType(GEOCODING_RESULT))])
+GEOCODING_RESULTS_TEXT = _struct([("results", T.ArrayType(S))])
 
 # Latest hourly rows: renamed, filled, one row per city and hour; values not yet cast.
 LATEST_HOURLY = _struct(

@@ -149,7 +149,9 @@ def validate_geocoding(responses: DataFrame) -> DataFrame:
     non-empty ``results`` array.  Absent or empty results are not an error
     (the city is skipped); non-200 and unparseable bodies get a message.
     """
-    parsed = F.from_json(F.col("body"), schemas.GEOCODING_BODY)
+    # Results are kept as JSON text first, so a mistyped field in one result
+    # nulls that field only, not the whole array.
+    parsed = F.from_json(F.col("body"), schemas.GEOCODING_RESULTS_TEXT)
     ok = F.col("status") == 200
     results = F.when(ok, parsed["results"])
     is_object = F.json_object_keys(F.col("body")).isNotNull()
@@ -158,7 +160,7 @@ def validate_geocoding(responses: DataFrame) -> DataFrame:
         ~is_object, F.concat(F.lit("Error en "), context, F.lit(": el cuerpo no es un objeto JSON"))
     )
     return (
-        responses.withColumn("primero", F.get(results, 0))
+        responses.withColumn("primero", F.from_json(F.get(results, 0), schemas.GEOCODING_RESULT))
         .withColumn("mensaje", mensaje)
         .withColumn("utilizable", F.coalesce(ok & is_object & F.col("primero").isNotNull(), F.lit(False)))
     )
