@@ -15,7 +15,7 @@ from climalake import schemas
 from climalake.operators import cleaning, enrich, geo, metadata, models, quality, sequences, stats, summaries
 from climalake.plans import extract as extract_plan
 from climalake.plans import refresh as refresh_plan
-from climalake.plans.process import ProcessRun, run_process
+from climalake.plans.process import ProcessRun, process_hourly, run_process
 from climalake.session import scratch_path
 from climalake.sources import fetch as fetch_stage
 from climalake.sources import lake, responses
@@ -71,8 +71,6 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_summary_unwritten(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily summary computed in one plan, without writing any table."""
-    from climalake.plans.process import process_hourly
-
     hourly = process_hourly(table(spark, source_dir, "clima_horario"), table(spark, source_dir, "ciudades_metadata"))
     return summaries.daily_summary(hourly)
 
@@ -391,8 +389,6 @@ def hourly_upsert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     history = table(spark, source_dir, "clima_horario")
     meta = table(spark, source_dir, "ciudades_metadata")
     hourly_path = f"{root}/processed/clima_horario"
-    from climalake.plans.process import process_hourly
-
     lake.upsert_by_key(process_hourly(history, meta), hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha")
     staged, staging = lake.stage(
         refresh_plan.hourly_upsert_changes(history, _ingested_rows(spark, source_dir)), "changes"
@@ -499,8 +495,6 @@ def wind_chill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrich_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed hourly rows joined to location metadata, without writing a table."""
-    from climalake.plans.process import process_hourly
-
     return process_hourly(table(spark, source_dir, "clima_horario"), table(spark, source_dir, "ciudades_metadata"))
 
 
