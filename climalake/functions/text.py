@@ -1,8 +1,10 @@
 """Text expressions: query-string encoding, coordinate text, name normal form."""
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,3 +48,8 @@ def name_normal_form(names: pd.Series) -> pd.Series:
     Arrow-batched helper; callers apply it to distinct names only.
     """
     return names.map(_normal_form)
+
+
+# Code in this module runs inside Python workers; shipping it by value means
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

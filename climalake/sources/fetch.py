@@ -10,12 +10,14 @@ GETs.  The transport is injectable so tests and offline runs need no network.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from zoneinfo import ZoneInfo
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,3 +84,8 @@ def with_response_ids(fetched: DataFrame, run_id: str) -> DataFrame:
     return fetched.withColumn(
         "respuesta_id", F.abs(F.xxhash64(F.lit(run_id), F.col("ciudad_id"), F.col("url"))).cast("long")
     )
+
+
+# Code in this module runs inside Python workers; shipping it by value means
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
