@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -105,22 +105,32 @@ def _hour_features(hora):
     }
 
 
-def rain_classifier(latest: DataFrame, split: str = "2024-10-01", seed: int = 7) -> DataFrame:
+def rain_classifier(latest: DataFrame, split: str = "2024-10-01") -> DataFrame:
     """Probability that an hour is rainy from temperature, humidity, wind and hour of day.
 
-    Gradient-boosted trees are trained on hours before ``split`` and score
-    every hour on or after it; the label never enters its own score.
+    Logistic regression on temperature, humidity, wind, humidity squared,
+    humidity times temperature and a one-hot hour of day, trained on hours
+    before ``split`` and scoring every hour on or after it; the label never
+    enters its own score.  Each training iteration is one distributed pass.
     """
     base = latest.select(
         "city", "time_utc", "fecha", "temperatura_c", "humidity_pct", "viento_kmh",
-        F.col("hora").cast("double").alias("hora_n"),
+        # An hour key that is not a number gets a bucket of its own.
+        F.coalesce(F.col("hora").try_cast("int"), F.lit(24)).alias("hour_of_day"),
         (F.col("precipitacion_mm") > 0).alias("llueve"),
-    ).withColumn("label", F.col("llueve").cast("double"))
-    cols = ["temperatura_c", "humidity_pct", "viento_kmh", "hora_n"]
+    ).withColumns(
+        {
+            "label": F.col("llueve").cast("double"),
+            "humidity_sq": F.col("humidity_pct") * F.col("humidity_pct") / 100.0,
+            "humidity_temp": F.col("humidity_pct") * F.col("temperatura_c") / 100.0,
+        }
+    )
+    cols = ["temperatura_c", "humidity_pct", "viento_kmh", "humidity_sq", "humidity_temp", "hour_vec"]
     pipe = Pipeline(
         stages=[
+            OneHotEncoder(inputCols=["hour_of_day"], outputCols=["hour_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=cols, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=100),
         ]
     )
     model = pipe.fit(base.where(F.col("fecha") < split))
