@@ -51,9 +51,10 @@ def fetch(
 ) -> DataFrame:
     """Add ``status``, ``body`` and ``fetched_at`` to every request row.
 
-    ``partitions`` bounds how many requests run at once.  ``fetched_at`` is
-    the clock of the request zone at fixed width with microseconds, so text
-    order is time order.
+    Requests are spread over ``partitions`` tasks (default: the session's
+    parallelism), which bounds how many run at once against a rate-limited
+    service.  ``fetched_at`` is the clock of the request zone at fixed width
+    with microseconds, so text order is time order.
     """
     send = transport or http_get
     out_schema = T.StructType(
@@ -75,8 +76,8 @@ def fetch(
                 fetched_at=clocks,
             )
 
-    source = requests.repartition(partitions) if partitions else requests
-    return source.mapInPandas(run, out_schema)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks).mapInPandas(run, out_schema)
 
 
 def with_response_ids(fetched: DataFrame, run_id: str) -> DataFrame:
