@@ -404,11 +404,12 @@ def incremental_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame
     history = table(spark, source_dir, "clima_horario")
     meta = table(spark, source_dir, "ciudades_metadata")
     summary_path = f"{root}/processed/resumen_diario"
-    lake.upsert_by_key(daily_summary_unwritten(spark, source_dir), summary_path, ["city", "fecha"], schemas.DAILY_SUMMARY)
+    keys = ["city", "fecha"]
+    lake.upsert_by_key(daily_summary_unwritten(spark, source_dir), summary_path, keys, schemas.DAILY_SUMMARY, "fecha")
     staged, staging = lake.stage(
         refresh_plan.incremental_daily_summary(history, _ingested_rows(spark, source_dir), meta), "touched"
     )
-    lake.upsert_by_key(staged, summary_path, ["city", "fecha"], schemas.DAILY_SUMMARY)
+    lake.upsert_by_key(staged, summary_path, keys, schemas.DAILY_SUMMARY, "fecha")
     return staged
 
 

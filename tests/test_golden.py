@@ -113,3 +113,21 @@ def test_summary_rounding_halves(spark):
     got = [r[0] for r in df.select(round_half_even_scaled(F.col("x"))).collect()]
     assert got == [0.12, 1.01, 0.55, 0.0]
     assert str(got[3]) == "0.0"
+
+
+def test_fill_and_rename_edge_cases(spark):
+    from climalake.operators.cleaning import fill_nulls, rename_columns
+
+    df = spark.createDataFrame([(None, "", float("nan"), None, 5)], "ciudad string, otra string, t double, n bigint, keep int")
+    renamed = rename_columns(df, {"ciudad": "city", "absent": "x"})
+    assert renamed.columns == ["city", "otra", "t", "n", "keep"]
+    row = fill_nulls(renamed).first()
+    assert (row.city, row.otra, row.t, row.n, row.keep) == ("Sin dato", "", 0.0, 0, 5)
+
+
+def test_renames_are_simultaneous(spark):
+    from climalake.operators.cleaning import rename_columns
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    swapped = rename_columns(df, {"a": "b", "b": "a"})
+    assert swapped.columns == ["b", "a"] and tuple(swapped.first()) == (1, 2)
