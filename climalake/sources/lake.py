@@ -168,7 +168,9 @@ def overwrite_snapshot(
     return rows
 
 
-def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", staged: bool = False) -> None:
+def overwrite_with_schema(
+    df: DataFrame, path: str, fmt: str = "parquet", staged: bool = False, partition_by: str | None = None
+) -> None:
     """Replace a table's rows and schema in one write.
 
     With ``staged`` the rows are materialised first, so a failing computation
@@ -179,7 +181,9 @@ def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", staged
     if staged:
         df, staging = stage(df, "rebuild")
     try:
-        writer = df.write.format(fmt).mode("overwrite")
+        writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         if fmt == "delta":
             writer = writer.option("overwriteSchema", "true")
         writer.save(path)

@@ -131,3 +131,11 @@ def test_renames_are_simultaneous(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     swapped = rename_columns(df, {"a": "b", "b": "a"})
     assert swapped.columns == ["b", "a"] and tuple(swapped.first()) == (1, 2)
+
+
+def test_processed_table_can_be_laid_out_by_day(spark, raw, metadata, scratch):
+    run = run_process(spark, raw, metadata, f"{scratch}/h", f"{scratch}/s", partition_by="fecha")
+    assert run.hourly.count() == 9
+    assert sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/h").iterdir() if p.name.startswith("fecha=")) == [
+        "fecha=2024-07-01", "fecha=2024-07-02"
+    ]
