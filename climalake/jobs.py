@@ -383,9 +383,13 @@ def lake_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.hourly
 
 
-def hourly_upsert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change set that newly landed forecasts make to the latest hourly rows, applied to a processed table."""
-    root = scratch_path(spark, "lake")
+def hourly_upsert_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Change set that newly landed forecasts make to the latest hourly rows, applied to a processed table.
+
+    The processed hourly table is built from the history under ``root`` (a
+    fresh scratch folder by default), laid out by day, and then upserted.
+    """
+    root = root or scratch_path(spark, "lake")
     history = table(spark, source_dir, "clima_horario")
     meta = table(spark, source_dir, "ciudades_metadata")
     hourly_path = f"{root}/processed/clima_horario"
@@ -394,7 +398,14 @@ def hourly_upsert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         refresh_plan.hourly_upsert_changes(history, _ingested_rows(spark, source_dir)), "changes"
     )
     changed = refresh_plan.processed_rows(staged.drop("accion"), meta)
-    lake.upsert_by_key(changed, hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha")
+    # A city-hour's new row may fall on another day than its old one: the old day's rows go too.
+    previous = lake.read_table(spark, hourly_path, schemas.PROCESSED_HOURLY).join(
+        staged.select(*refresh_plan.KEYS), refresh_plan.KEYS, "left_semi"
+    )
+    lake.upsert_by_key(
+        changed, hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha",
+        replaced=previous.select(*refresh_plan.KEYS, "fecha"),
+    )
     return staged
 
 

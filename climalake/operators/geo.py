@@ -1,12 +1,13 @@
 """Geographic operators: nearest configured cities and geocoding drift.
 
 Nearest neighbours never pair every city with every other.  Cities are
-placed on the unit sphere and bucketed in a 3-D grid; candidates come from
-the cells around a city, and a city is settled once its k-th candidate is
-closer than anything outside the searched cells can be.  Unsettled cities
-search a wider ring in the next round, so the answer is exact.  Cities at
-identical coordinates share a site, so duplicated points never multiply
-candidate pairs.
+placed on the unit sphere and bucketed in 3-D grids of halving cube edges;
+candidates come from the cubes around a city, and a city is settled once its
+k-th candidate is closer than anything outside the searched cubes can be.
+Each city starts at a grid level fitted to its local density and moves to
+coarser levels until settled, so the answer is exact.  Cities at identical
+coordinates share a site, so duplicated points never multiply candidate
+pairs.
 """
 
 from __future__ import annotations

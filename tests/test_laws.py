@@ -154,3 +154,18 @@ def test_rain_classifier_and_next_hour_model_quality(spark, data_dir):
     rmse = np.sqrt(((nxt.real - nxt.prediccion) ** 2).mean())
     persistence = np.sqrt(((pairs.real - pairs.temperatura_c) ** 2).mean())
     assert rmse <= persistence
+
+
+def test_applied_change_set_equals_reprocessing(spark, odd, scratch):
+    d, raw, meta, new = odd
+    changes = jobs.hourly_upsert_changes(spark, d, root=scratch)
+    assert changes.count() > 0
+    table = lake_table(spark, f"{scratch}/processed/clima_horario")
+    want = process_hourly(union_batches(raw, new), meta).toPandas()
+    frames_equal(table.toPandas(), want, ["city", "time_utc"])
+
+
+def lake_table(spark, path):
+    from climalake.sources import lake
+
+    return lake.read_table(spark, path, schemas.PROCESSED_HOURLY)
