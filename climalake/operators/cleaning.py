@@ -68,9 +68,11 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFram
     ``row_number() <= 1`` lets Spark trim each key's rows before the shuffle
     (a group limit on the map side), so reruns cost little network traffic.
     The key is a city-hour, so even a city with a third of all rows spreads
-    over as many groups as it has hours.
+    over as many groups as it has hours.  A 64-bit hash of the key leads the
+    window keys, which gives the sorter a numeric prefix instead of city
+    text; the key columns follow, so a hash collision never merges groups.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
