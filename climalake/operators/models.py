@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -20,10 +20,27 @@ from pyspark.sql import functions as F
 
 from climalake.functions.numeric import exact_mean
 from climalake.functions.times import hour_number
+from climalake.session import scratch_path
+from climalake.sources.lake import remove_own_folder
 
 CLIMATE_FEATURES = ["z_temp", "z_humedad", "z_viento"]
 
 
+def _fit(pipe: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline and reload it from the shared scratch folder.
+
+    A freshly fitted model keeps its training summary, which refers to the
+    session and would travel with every scoring task; the reloaded model
+    carries only its parameters.
+    """
+    path = scratch_path(train.sparkSession, "model")
+    pipe.fit(train).write().save(path)
+    try:
+        return PipelineModel.load(path)
+    finally:
+        remove_own_folder(train.sparkSession, path)
+
+
 def _standardised_city_climate(latest: DataFrame) -> DataFrame:
     per_city = latest.groupBy("city").agg(
         exact_mean(F.col("temperatura_c")).alias("t"),
@@ -133,7 +150,7 @@ def rain_classifier(latest: DataFrame, split: str = "2024-10-01") -> DataFrame:
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=100),
         ]
     )
-    model = pipe.fit(base.where(F.col("fecha") < split))
+    model = _fit(pipe, base.where(F.col("fecha") < split))
     scored = model.transform(base.where(F.col("fecha") >= split))
     return scored.select(
         "city", "time_utc", "llueve", vector_to_array("probability")[1].alias("probabilidad")
@@ -169,7 +186,7 @@ def next_hour_temperature_model(latest: DataFrame, split: str = "2024-10-01") ->
             LinearRegression(featuresCol="features", labelCol="delta", regParam=0.0),
         ]
     )
-    model = pipe.fit(pairs.where(F.col("fecha") < split))
+    model = _fit(pipe, pairs.where(F.col("fecha") < split))
     scored = model.transform(pairs.where(F.col("fecha") >= split))
     return scored.select(
         "city",
