@@ -6,7 +6,8 @@ Each constant computes one report over views named after the lake tables
 and sums use the same six-decimal fixing as the operators.
 """
 
-from climalake.operators.cleaning import LATEST_HOURLY_SQL
+from climalake.operators.cleaning import LATEST_HOURLY_SQL, latest_hourly_sql
+from climalake.operators.summaries import DAILY_SUMMARY_SQL, PROCESSED_HOURLY_SQL, REFRESHED_HOURLY_SQL, daily_summary_sql
 from climalake.sources.responses import (
     FORECAST_ROWS_SQL,
     FORECAST_VALIDITY_SQL,
@@ -310,3 +311,40 @@ SELECT 'ciudades', CAST((SELECT count(*) FROM s) AS BIGINT),
 WIND_ALERTS_SQL = f"""
 SELECT city, time_utc, viento_kmh, fecha_extraccion FROM {_L} WHERE viento_kmh > 50
 """
+
+STAGE_METRICS_SQL = f"""
+WITH c AS (
+  SELECT (SELECT count(*) FROM clima_horario) AS raw_rows,
+         (SELECT count(*) FROM ciudades_metadata) AS meta_rows,
+         (SELECT count(*) FROM {_L}) AS latest_rows,
+         (SELECT count(*) FROM ({PROCESSED_HOURLY_SQL})) AS joined_rows,
+         (SELECT count(*) FROM ({DAILY_SUMMARY_SQL})) AS summary_rows)
+SELECT etapa, metrica, CAST(valor AS BIGINT) AS valor FROM c, (VALUES
+  ('lectura', 'filas_clima', 1), ('lectura', 'columnas_clima', 2), ('lectura', 'filas_metadata', 3),
+  ('lectura', 'columnas_metadata', 4), ('duplicados', 'eliminados', 5), ('duplicados', 'restantes', 6),
+  ('join', 'filas_antes', 7), ('join', 'filas_despues', 8), ('resumen', 'filas', 9),
+  ('escritura', 'filas_clima', 10), ('escritura', 'filas_resumen', 11)) AS m(etapa, metrica, i),
+LATERAL (SELECT CASE i WHEN 1 THEN raw_rows WHEN 2 THEN 12 WHEN 3 THEN meta_rows WHEN 4 THEN 12
+                       WHEN 5 THEN raw_rows - latest_rows WHEN 6 THEN latest_rows WHEN 7 THEN latest_rows
+                       WHEN 8 THEN joined_rows WHEN 9 THEN summary_rows WHEN 10 THEN joined_rows
+                       ELSE summary_rows END AS valor)
+"""
+
+_UNION_SOURCE = f"(SELECT * FROM clima_horario UNION ALL SELECT * FROM ({FORECAST_ROWS_SQL}))"
+
+HOURLY_UPSERT_CHANGES_SQL = f"""
+WITH b AS ({LATEST_HOURLY_SQL}), a AS ({latest_hourly_sql(_UNION_SOURCE)})
+SELECT CASE WHEN b.city IS NULL THEN 'insert' ELSE 'update' END AS accion, a.*
+FROM a LEFT JOIN b ON a.city = b.city AND a.time_utc = b.time_utc
+WHERE b.city IS NULL
+   OR a.temperatura_c IS DISTINCT FROM b.temperatura_c OR a.humidity_pct IS DISTINCT FROM b.humidity_pct
+   OR a.viento_kmh IS DISTINCT FROM b.viento_kmh OR a.precipitacion_mm IS DISTINCT FROM b.precipitacion_mm
+   OR a.weather_code IS DISTINCT FROM b.weather_code OR a.latitud IS DISTINCT FROM b.latitud
+   OR a.longitud IS DISTINCT FROM b.longitud OR a.fecha_extraccion IS DISTINCT FROM b.fecha_extraccion
+   OR a.fecha IS DISTINCT FROM b.fecha OR a.hora IS DISTINCT FROM b.hora
+"""
+
+INCREMENTAL_DAILY_SUMMARY_SQL = f"""
+WITH t AS (SELECT DISTINCT coalesce(ciudad, 'Sin dato') AS city, fecha FROM ({FORECAST_ROWS_SQL}))
+SELECT s.* FROM ({daily_summary_sql(REFRESHED_HOURLY_SQL)}) s JOIN t ON s.city = t.city AND s.fecha = t.fecha
+"""

@@ -38,6 +38,9 @@ REPORTS = {
     "forecast_error_by_lead": (R.FORECAST_ERROR_BY_LEAD_SQL, ["anticipacion_h"]),
     "metadata_upsert": (R.METADATA_UPSERT_SQL, []),
     "extract_job": (R.EXTRACT_JOB_SQL, ["flujo"]),
+    "stage_metrics": (R.STAGE_METRICS_SQL, ["etapa", "metrica"]),
+    "hourly_upsert_changes": (R.HOURLY_UPSERT_CHANGES_SQL, ["city", "time_utc"]),
+    "incremental_daily_summary": (R.INCREMENTAL_DAILY_SUMMARY_SQL, ["city", "fecha"]),
 }
 TABLES = ("clima_horario", "ciudades_metadata", "ciudades", "respuestas_clima", "respuestas_geo")
 
