@@ -1,8 +1,8 @@
 """Default parameters of the weather lake.
 
-These values define the data contract of the raw and processed tables, so
-output names, labels and thresholds keep the spelling the tables were first
-published with.
+These values fix the column names, labels and thresholds of the raw and
+processed tables, so they keep the spelling the tables were first published
+with.
 """
 
 # Public forecast and geocoding endpoints the extraction talks to.
