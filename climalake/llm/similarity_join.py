@@ -17,6 +17,8 @@ WIDTH, PERCENT = 3, 90
 # The first order ranks shingles by the commonest words and shingles; these bound its table.
 RANKED_WORDS, RANKED_SHINGLES = 65_536, 131_072
 COUNTED_FROM = 4
+# Shingles of a set are counted in so many buckets; the counts of similar sets are close.
+BUCKETS = 64
 
 
 def prefix_length(n, percent: int):
@@ -75,17 +77,19 @@ def rare_first(text: str | None, width: int, order: dict) -> np.ndarray:
 
 
 def profiled(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, prefix and hash (``node``) of every text's set of shingles; ``text_key`` finds the text again."""
+    """Size, prefix, bucket counts and hash (``node``) of every text's set of shingles; ``text_key`` finds the text again."""
     order = documents.sparkSession.sparkContext.broadcast(token_order(documents, width))
 
-    @F.pandas_udf("node long, n long, prefix array<long>")
+    @F.pandas_udf("node long, n long, prefix array<long>, buckets array<short>")
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             ranked = rare_first(text, width, order.value)
             node = np.uint64(xxhash.xxh3_64_intdigest(np.sort(ranked).tobytes())).view(np.int64)
-            rows.append((node, len(ranked), ranked[: prefix_length(len(ranked), percent)].view(np.int64)))
-        return pd.DataFrame(rows, columns=["node", "n", "prefix"])
+            buckets = np.bincount((ranked % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            prefix = ranked[: prefix_length(len(ranked), percent)].view(np.int64)
+            rows.append((node, len(ranked), prefix, np.minimum(buckets, 32_767).astype(np.int16)))
+        return pd.DataFrame(rows, columns=["node", "n", "prefix", "buckets"])
 
     return staged(
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), profile("text").alias("p"))
@@ -100,7 +104,8 @@ def _similar(n: Column, m: Column, overlap: Column, percent: int) -> Column:
 def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate pairs ``a``, ``b`` whose sets are similar.
 
-    A pair must share a prefix token under two more orders, by rising and by
+    Sets whose bucket counts differ by more than two similar sets can are passed
+    over before any text is read.  A pair must share a prefix token under two more orders, by rising and by
     falling hash, before its sets are intersected.  Only texts in some pair are
     read again; a Bloom filter holds back the others before the shuffle.
     """
@@ -109,12 +114,15 @@ def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int,
     def shingle_set(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(windows(word_hashes(t), width)).view(np.int64) for t in texts])
 
-    pairs = staged(pairs, "pairs")
+    x, y = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("buckets").alias(f"buckets_{end}")) for end in ("a", "b"))
+    apart = F.expr("aggregate(zip_with(buckets_a, buckets_b, (p, q) -> abs(int(p) - int(q))), 0, (n, d) -> n + d)")
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = staged(pairs.join(x, "a").join(y, "b").where(close).select("a", "b"), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = staged(nodes.select("node", "text_key").join(ends, "node"), "wanted")
     may_be = filter_of(wanted, "text_key")
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text").where(may_be(F.col("text_key")))
-    texts = texts.join(wanted, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key")
     sets = staged(texts.select("node", shingle_set("text").alias("s")), "sets")
     a, b = (sets.select(F.col("node").alias(end), F.col("s").alias(f"s_{end}")) for end in ("a", "b"))
     length = {end: (F.size(f"s_{end}") - F.ceil(F.lit(percent) * F.size(f"s_{end}") / 100) + 1).cast("int") for end in ("a", "b")}
@@ -145,7 +153,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     documents = documents.select("doc_id", "text")
     profiles = profiled(documents, width, percent)
     nodes = staged(
-        profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix"))), "nodes"
+        profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix", "buckets"))), "nodes"
     )
     tokens = nodes.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
     hubs = tokens.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count("*").alias("c"))
