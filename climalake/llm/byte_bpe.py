@@ -11,6 +11,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climalake.llm.tables import read, staged
 
@@ -64,7 +65,7 @@ def token_starts(text: str) -> np.ndarray:
     return np.array([m.start() for m in regex.finditer(PATTERN, text) if m.start() and not text[m.start() - 1].isspace()], np.int64)
 
 
-@F.pandas_udf("head array<long>, tail array<long>")
+@F.pandas_udf(T.StructType().add("head", T.ArrayType(T.LongType())).add("tail", T.ArrayType(T.LongType())))
 def chunk_edges(chunks: pd.Series, offsets: pd.Series) -> pd.DataFrame:
     """Pre-token starts, as offsets in the whole text, where a chunk overlaps the one before and the one after."""
     head, tail = [], []

@@ -5,6 +5,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climalake.llm.bloom import filter_of
 from climalake.llm.tables import read, staged
@@ -12,7 +13,7 @@ from climalake.llm.tables import read, staged
 BLANKS = b" \t\n\x0b\x0c\r"
 
 
-@F.pandas_udf("sha256 binary, code_points long")
+@F.pandas_udf(T.StructType().add("sha256", T.BinaryType()).add("code_points", T.LongType()))
 def fingerprint(texts: pd.Series) -> pd.DataFrame:
     """SHA-256 of the text without ASCII white space, and the text's full length."""
     texts = texts.fillna("")

@@ -8,6 +8,7 @@ from itertools import cycle
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climalake.llm.tables import read, staged
 from climalake.llm.words import count_words, word_edges
@@ -18,7 +19,7 @@ BLOCK_WORDS = 64
 SHARD_WORDS = 20_000_000
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def n_words(texts: pd.Series) -> pd.Series:
     return texts.map(count_words, na_action=None).astype("int64")
 
@@ -126,7 +127,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def word_range(texts: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
     """The text from its word number ``begin`` up to ``end``, inner white space unchanged."""
     out = []

@@ -19,8 +19,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``lines`` (hash and length of each different line that
-    has a word) and ``copy_of``, the hash of the longest line, which copies and
-    near copies of a text nearly always share.  A null text counts as empty.
+    has a word) and ``longest``, the two longest of them, which copies and near
+    copies of a text nearly always share.  A null text counts as empty.
     """
     return (
         documents.withColumn("text", F.coalesce("text", F.lit("")))
@@ -54,7 +54,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "n_repeat_words": F.expr(
                 "cast(size(array_distinct(concat(repeated, transform(repeated, x -> x + 1), transform(repeated, x -> x + 2)))) as long)"
             ),
-            "copy_of": F.expr("array_max(lines).hash"),
+            "longest": F.expr("slice(sort_array(lines, false), 1, 2)"),
         })
         .drop("windows", "ordered", "repeated")
     )
@@ -74,8 +74,10 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         text_counts(documents.select("doc_id", F.col(host).alias("host"), "text", F.monotonically_increasing_id().alias("row"))),
         "text-counts",
     )
-    lines = counted.select("row", "copy_of", "host", F.inline("lines")).select(
-        "row", "copy_of", "length", F.xxhash64(F.col("host").isNull(), "host", "hash").alias("line")
+    # Documents that share a line are copies when they share their longest other line too.
+    other = F.expr("coalesce(if(hash = longest[0].hash, get(longest, 1).hash, longest[0].hash), 0L)")
+    lines = counted.select("row", "longest", "host", F.inline("lines")).select(
+        "row", other.alias("copy_of"), "length", F.xxhash64(F.col("host").isNull(), "host", "hash").alias("line")
     )
     shared = (
         lines.select("line", "copy_of").distinct().groupBy("line").count()
