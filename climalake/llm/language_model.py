@@ -157,7 +157,7 @@ def train(encoded: DataFrame, unigram: np.ndarray) -> dict[str, np.ndarray]:
     parts = encoded.select("units").mapInPandas(learn, kind).repartition(8).mapInPandas(add, kind).toPandas()
     if not len(parts):
         return start
-    flat, model = parts["weights"].sum() / parts["n"].sum(), {}
+    flat, model = np.sum(np.stack(parts["weights"]), axis=0) / parts["n"].sum(), {}
     for k in names:
         model[k], flat = flat[: start[k].size].reshape(start[k].shape).astype(np.float32), flat[start[k].size :]
     return model
