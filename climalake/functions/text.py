@@ -25,10 +25,17 @@ def form_encode(c: Column) -> Column:
 def coordinate_text(c: Column) -> Column:
     """A coordinate as the shortest decimal text that reads back as the same double.
 
-    Spark's double-to-text cast gives that form for the magnitudes of
-    latitudes and longitudes (``-34.6037``, ``-58.0``).
+    Spark's double-to-text cast gives the shortest digits (``-34.6037``,
+    ``-58.0``), but with an exponent below 0.001; that becomes a plain decimal.
     """
-    return c.cast("string")
+    text = c.cast("string")
+    exponent = F.regexp_extract(text, r"E-(\d+)$", 1)
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$", ""), r"\.0$|[-.]", "")
+    plain = F.concat(
+        F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0."),
+        F.repeat(F.lit("0"), F.coalesce(exponent.try_cast("int"), F.lit(1)) - 1), digits,
+    )
+    return F.when(text.contains("E-"), plain).otherwise(text)
 
 
 def _normal_form(name):

@@ -32,9 +32,11 @@ def hour_text(hour_no: Column) -> Column:
 def parse_local_time(time_text: Column) -> Column:
     """Strict parse of a raw ``YYYY-MM-DDTHH:MM`` text to a zone-less timestamp.
 
-    Malformed text fails the query under ANSI mode.
+    Malformed text fails the query, with or without ANSI mode; null stays null.
     """
-    return F.to_timestamp_ntz(time_text, F.lit("yyyy-MM-dd'T'HH:mm"))
+    parsed = F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd'T'HH:mm"))
+    wrong = time_text.isNotNull() & ~valid_raw_time(time_text)
+    return F.when(wrong, F.raise_error(F.concat(F.lit("malformed time: "), time_text))).otherwise(parsed.cast("timestamp_ntz"))
 
 
 def valid_raw_time(time_text: Column) -> Column:

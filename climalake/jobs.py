@@ -336,7 +336,7 @@ def metadata_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     lake.overwrite_snapshot(table(spark, source_dir, "ciudades_metadata"), path)
     new = responses.metadata_snapshot(table(spark, source_dir, "respuestas_geo"))
     merged = metadata.metadata_upsert(lake.read_metadata(spark, path), new)
-    lake.overwrite_with_schema(merged, path, staged=True)
+    lake.overwrite_with_schema(merged, path)
     return lake.read_metadata(spark, path)
 
 
@@ -400,7 +400,7 @@ def hourly_upsert_changes(spark: SparkSession, source_dir: str, root: str | None
     changed = refresh_plan.processed_rows(staged.drop("accion"), meta)
     # A city-hour's new row may fall on another day than its old one: the old day's rows go too.
     previous = lake.read_table(spark, hourly_path, schemas.PROCESSED_HOURLY).join(
-        staged.select(*refresh_plan.KEYS), refresh_plan.KEYS, "left_semi"
+        changed.select(*refresh_plan.KEYS), refresh_plan.KEYS, "left_semi"
     )
     lake.upsert_by_key(
         changed, hourly_path, refresh_plan.KEYS, schemas.PROCESSED_HOURLY, "fecha",

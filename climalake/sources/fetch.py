@@ -68,12 +68,11 @@ def fetch(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            answers = [send(u, timeout) for u in pdf["url"]]
-            clocks = [_clock(zone) for _ in answers]
+            answers = [(*send(u, timeout), _clock(zone)) for u in pdf["url"]]
             yield pdf.assign(
                 status=pd.array([a[0] for a in answers], dtype="Int32"),
                 body=[a[1] for a in answers],
-                fetched_at=clocks,
+                fetched_at=[a[2] for a in answers],
             )
 
     tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism

@@ -1,13 +1,21 @@
 """Reading and writing lake tables.
 
 Tables are folders addressed by path.  Parquet is the default format; a
-cluster with the Delta Lake connector can pass ``fmt="delta"`` for atomic
-commits.  Reads always declare the schema, so ``fecha=2024-07-01/hora=07``
-keeps both partition keys as text.
+cluster with the Delta Lake connector can pass ``fmt="delta"``.  Reads always
+declare the schema, so ``fecha=2024-07-01/hora=07`` keeps both partition keys
+as text.
+
+A replaced or upserted Parquet table is a list of folders in the small file
+``_current``.  A write adds new folders beside the old ones and then swaps that
+file in one step, so readers see the old rows or the new ones, and a write that
+fails changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +23,9 @@ from pyspark.sql import types as T
 from climalake import schemas
 from climalake.session import scratch_path
 
+CURRENT = "_current"
+VERSION = "version"
+
 
 class SchemaMismatch(ValueError):
     """A write whose columns or types differ from the table's."""
@@ -44,16 +55,64 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A table exists when its folder holds at least one data file or a commit log."""
+    """A table exists when its folder holds at least one data file, a list of folders or a commit log."""
     if not path_exists(spark, path):
         return False
+    if path_exists(spark, f"{path}/{CURRENT}") or path_exists(spark, f"{path}/_delta_log"):
+        return True
     fs, hpath = _fs_path(spark, path)
     it = fs.listFiles(hpath, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")) or name == "_delta_log":
+        if not it.next().getPath().getName().startswith(("_", ".")):
             return True
-    return path_exists(spark, f"{path}/_delta_log")
+    return False
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Folders that make up a table, relative to it; None when the table is all of its own folder."""
+    fs, hpath = _fs_path(spark, f"{path}/{CURRENT}")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")[:-1]
+    finally:
+        stream.close()
+
+
+def _switch(spark: SparkSession, path: str, folders: list[str]) -> None:
+    """Make the folders the table's content, in one step for readers."""
+    jvm = spark.sparkContext._jvm
+    fs, new = _fs_path(spark, f"{path}/{CURRENT}-{uuid.uuid4().hex}")
+    out = fs.create(new)
+    out.write("".join(f"{x}\n" for x in sorted(folders)).encode())
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(new), fs.makeQualified(_fs_path(spark, f"{path}/{CURRENT}")[1]), options)
+
+
+def _add_version(df: DataFrame, path: str, partition_by: str | None) -> list[str]:
+    """Write rows beside a table's current ones; returns the new folders, which no reader sees yet."""
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    keys = [partition_by, VERSION] if partition_by else [VERSION]
+    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(*keys).parquet(path)
+    fs, pattern = _fs_path(spark, f"{path}/{f'{partition_by}=*/' if partition_by else ''}{VERSION}={version}")
+    found = [str(x.getPath().toUri().getPath()) for x in fs.globStatus(pattern) or []]
+    return ["/".join(x.split("/")[-len(keys) :]) for x in found]
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType | None) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema or T.StructType())
+    reader = spark.read.option("basePath", path)
+    if schema:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())]))
+    # Paths are patterns to the reader; partition folders escape the characters that patterns use.
+    return reader.parquet(*(f"{path}/{x}" for x in folders)).drop(VERSION)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -62,12 +121,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     A folder with a ``_delta_log`` is refused as Parquet, since its files
     include rows that later commits replaced.
     """
-    if fmt == "parquet" and path_exists(spark, f"{path}/_delta_log"):
-        raise ValueError(f"{path} is a Delta table; read it with fmt='delta'")
-    reader = spark.read.format(fmt)
-    if fmt != "delta":
-        reader = reader.schema(schema)
-    df = reader.load(path)
+    if fmt == "parquet":
+        if path_exists(spark, f"{path}/_delta_log"):
+            raise ValueError(f"{path} is a Delta table; read it with fmt='delta'")
+        folders = current_folders(spark, path)
+        df = spark.read.schema(schema).parquet(path) if folders is None else _read_folders(spark, path, folders, schema)
+    else:
+        df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -85,14 +145,14 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
         return None
     if fmt != "parquet":
         return spark.read.format(fmt).load(path).schema
-    spark_conf = spark.conf
+    folders = current_folders(spark, path)
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    previous = spark_conf.get(key, "true")
-    spark_conf.set(key, "false")
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
     try:
-        return spark.read.parquet(path).schema
+        return (spark.read.parquet(path) if folders is None else _read_folders(spark, path, folders, None)).schema
     finally:
-        spark_conf.set(key, previous)
+        spark.conf.set(key, previous)
 
 
 def _check_schema(batch: T.StructType, stored: T.StructType, what: str) -> None:
@@ -148,48 +208,40 @@ def overwrite_snapshot(
 ) -> int:
     """Replace a dimension table with a fresh snapshot, keeping its schema.
 
-    The snapshot is computed and staged before the table is touched, then
-    checked: an empty snapshot or one whose columns differ from the table's is
-    refused and the old rows stay readable.  Returns the rows written.
+    A snapshot that is empty or whose columns differ from the table's is
+    refused, and the old rows stay.  Returns the rows written.
     """
     spark = df.sparkSession
     _check_schema(df.schema, expected, "snapshot")
     stored = stored_schema(spark, path, fmt)
-    if stored is not None:
+    if stored is not None and stored.fields:
         _check_schema(df.schema, stored, "snapshot")
     staged, staging = stage(df.select(*expected.fieldNames()), "snapshot")
     try:
         rows = staged.count()
         if rows == 0:
             raise EmptySnapshot(f"refusing to replace {path} with an empty snapshot")
-        staged.write.format(fmt).mode("overwrite").save(path)
+        overwrite_with_schema(staged, path, fmt)
     finally:
         remove_own_folder(spark, staging)
     return rows
 
 
-def overwrite_with_schema(
-    df: DataFrame, path: str, fmt: str = "parquet", staged: bool = False, partition_by: str | None = None
-) -> None:
-    """Replace a table's rows and schema in one write.
+def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+    """Replace a table's rows and schema in one step.
 
-    With ``staged`` the rows are materialised first, so a failing computation
-    never starts the overwrite and a table may be rebuilt from its own rows.
+    The old rows stay readable until the new ones are written, and stay for good
+    if that fails, so a table may be rebuilt from its own rows.  Their files are
+    kept for readers that began before; a retention job may delete folders that
+    ``_current`` doesn't name.
     """
-    spark = df.sparkSession
-    staging = None
-    if staged:
-        df, staging = stage(df, "rebuild")
-    try:
-        writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        if fmt == "delta":
-            writer = writer.option("overwriteSchema", "true")
-        writer.save(path)
-    finally:
-        if staging:
-            remove_own_folder(spark, staging)
+    if fmt == "parquet":
+        _switch(df.sparkSession, path, _add_version(df, path, partition_by))
+        return
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.option("overwriteSchema", "true").save(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -214,56 +266,32 @@ def upsert_by_key(
     keys: list[str],
     schema: T.StructType,
     partition_by: str | None = None,
-    fmt: str = "parquet",
     replaced: DataFrame | None = None,
 ) -> None:
     """Replace every row of the keys in ``changes`` with the rows of ``changes``.
 
     Keys absent from the table are inserted; other keys are untouched.
     ``replaced`` (key columns, plus the partition column when partitioned)
-    names further keys whose rows are removed even though ``changes`` has
-    none for them.  With
-    ``partition_by`` only the partitions that ``changes`` touches are read and
-    rewritten (dynamic partition overwrite); the touched partition values are
-    a small list, one per day.  The merged partitions are staged first, since
-    they are read from the table they replace.  Delta tables merge atomically;
-    on Parquet a reader may see a partition mid-rewrite.
+    names further keys whose rows are removed even though ``changes`` has none
+    for them.  With ``partition_by`` only the partitions that either touches are
+    read and written anew; the others keep their files, and a partition left
+    without rows goes.  The list of touched partitions, one per day, is small.
+    Readers see the table before or after the whole change.
     """
     spark = changes.sparkSession
     changes = changes.select(*schema.fieldNames())
     if not table_exists(spark, path):
-        writer = changes.write.format(fmt).mode("overwrite")
-        (writer.partitionBy(partition_by) if partition_by else writer).save(path)
+        overwrite_with_schema(changes, path, partition_by=partition_by)
         return
-    current = read_table(spark, path, schema, fmt)
     key_cols = keys + ([partition_by] if partition_by and partition_by not in keys else [])
     gone = changes.select(*key_cols)
     if replaced is not None:
         gone = gone.unionByName(replaced.select(*key_cols))
-    whole_table = partition_by is None
-    if partition_by:
-        touched = [r[0] for r in gone.select(partition_by).distinct().collect()]
-        scope = current.where(F.col(partition_by).isin(touched))
-    else:
-        scope = current
+    scope, untouched = read_table(spark, path, schema), []
+    folders = current_folders(spark, path)
+    if partition_by and folders is not None:
+        touched = {r[0] for r in gone.select(partition_by).distinct().collect()}
+        scope = scope.where(F.col(partition_by).isin(list(touched)))
+        untouched = [x for x in folders if unquote(x.split("/")[0].partition("=")[2]) not in touched]
     kept = scope.join(gone.select(*keys).distinct(), keys, "left_anti")
-    merged, staging = stage(kept.unionByName(changes), "upsert")
-    try:
-        if partition_by:
-            left = {r[0] for r in merged.select(partition_by).distinct().collect()}
-            if set(touched) - left:
-                # A dynamic overwrite cannot empty a partition: rewrite the whole table instead.
-                remove_own_folder(spark, staging)
-                rest = current.where(~F.col(partition_by).isin(touched))
-                merged, staging = stage(rest.unionByName(kept).unionByName(changes), "upsert")
-                whole_table = True
-        writer = merged.write.format(fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-            if not whole_table:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            else:
-                writer = writer.option("partitionOverwriteMode", "static")
-        writer.save(path)
-    finally:
-        remove_own_folder(spark, staging)
+    _switch(spark, path, untouched + _add_version(kept.unionByName(changes), path, partition_by))

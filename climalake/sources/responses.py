@@ -41,6 +41,16 @@ def _context(prefix: str) -> Column:
     return F.concat(F.lit(prefix), F.coalesce(F.col("nombre"), F.lit("")))
 
 
+# What the JSON standard doesn't allow.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(body: Column) -> Column:
+    """True when the whole text is one JSON object, with nothing after it."""
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 1) & F.get(parts, 0).startswith("{"), F.lit(False))
+
+
 def validate_forecast(responses: DataFrame) -> DataFrame:
     """Add ``hourly`` (parsed arrays), ``valido`` and ``mensaje`` to each response.
 
@@ -49,14 +59,15 @@ def validate_forecast(responses: DataFrame) -> DataFrame:
     equal length, every time being ``YYYY-MM-DDTHH:MM`` text and every measure
     a number or null.  ``mensaje`` is null for valid responses.
     """
-    parsed = F.from_json(F.col("body"), schemas.FORECAST_BODY)
-    df = responses.withColumn("hourly", F.when(F.col("status") == 200, parsed["hourly"]))
+    parsed = F.from_json(F.col("body"), schemas.FORECAST_BODY, STRICT)
+    is_object = is_json_object(F.col("body"))
+    df = responses.withColumn("hourly", F.when((F.col("status") == 200) & is_object, parsed["hourly"]))
     h = F.col("hourly")
     names = ["time"] + D.HOURLY_VARIABLES
     present = reduce(lambda a, b: a & b, [h[n].isNotNull() for n in names])
     n_time = F.size(h["time"])
     same_length = reduce(lambda a, b: a & b, [F.size(h[n]) == n_time for n in D.HOURLY_VARIABLES])
-    times_ok = F.forall(h["time"], lambda x: F.coalesce(x.rlike(TIME_ELEMENT_PATTERN), F.lit(False)))
+    times_ok = F.forall(h["time"], lambda x: F.coalesce(x.rlike(TIME_ELEMENT_PATTERN) & (F.length(x) == 16), F.lit(False)))
     context = _context(D.FORECAST_ERROR_CONTEXT)
 
     def problem(text: str) -> Column:
@@ -65,7 +76,7 @@ def validate_forecast(responses: DataFrame) -> DataFrame:
     mensaje = (
         F.when(F.col("status") != 200, http_error_message(context, F.col("status"), F.col("body")))
         .when(F.col("status").isNull(), problem("sin estado HTTP"))
-        .when(h.isNull() & F.json_object_keys(F.col("body")).isNull(), problem("el cuerpo no es un objeto JSON"))
+        .when(h.isNull() & ~is_object, problem("el cuerpo no es un objeto JSON"))
         .when(h.isNull(), problem("falta el objeto hourly"))
         .when(~present, problem("falta un arreglo horario o tiene valores no numéricos"))
         .when(~same_length, problem("los arreglos horarios tienen distinto largo"))
@@ -151,10 +162,10 @@ def validate_geocoding(responses: DataFrame) -> DataFrame:
     """
     # Results are kept as JSON text first, so a mistyped field in one result
     # nulls that field only, not the whole array.
-    parsed = F.from_json(F.col("body"), schemas.GEOCODING_RESULTS_TEXT)
+    parsed = F.from_json(F.col("body"), schemas.GEOCODING_RESULTS_TEXT, STRICT)
     ok = F.col("status") == 200
     results = F.when(ok, parsed["results"])
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    is_object = is_json_object(F.col("body"))
     context = _context(D.GEOCODING_ERROR_CONTEXT)
     mensaje = F.when(~ok, http_error_message(context, F.col("status"), F.col("body"))).when(
         ~is_object, F.concat(F.lit("Error en "), context, F.lit(": el cuerpo no es un objeto JSON"))

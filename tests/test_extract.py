@@ -131,5 +131,6 @@ def test_overwrite_with_schema_replaces_columns(spark, scratch):
     path = f"{scratch}/t"
     spark.createDataFrame([(1, "a")], "x int, y string").write.parquet(path)
     lake.overwrite_with_schema(spark.createDataFrame([("c", 2.0)], "city string, v double"), path)
-    back = spark.read.parquet(path)
-    assert back.columns == ["city", "v"] and back.count() == 1
+    assert lake.stored_schema(spark, path).fieldNames() == ["city", "v"]
+    back = lake.read_table(spark, path, lake.stored_schema(spark, path))
+    assert [tuple(r) for r in back.collect()] == [("c", 2.0)]
