@@ -34,9 +34,9 @@ def parse_local_time(time_text: Column) -> Column:
 
     Malformed text fails the query, with or without ANSI mode; null stays null.
     """
-    parsed = F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd'T'HH:mm"))
+    parsed = F.to_timestamp_ntz(time_text, F.lit("yyyy-MM-dd'T'HH:mm"))
     wrong = time_text.isNotNull() & ~valid_raw_time(time_text)
-    return F.when(wrong, F.raise_error(F.concat(F.lit("malformed time: "), time_text))).otherwise(parsed.cast("timestamp_ntz"))
+    return F.when(wrong, F.raise_error(F.concat(F.lit("malformed time: "), time_text))).otherwise(parsed)
 
 
 def valid_raw_time(time_text: Column) -> Column:
