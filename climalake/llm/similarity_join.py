@@ -16,7 +16,7 @@ from climalake.llm.words import windows, word_hashes
 WIDTH, PERCENT = 3, 90
 # The first order ranks shingles by the commonest words and shingles; these bound its table.
 RANKED_WORDS, RANKED_SHINGLES = 65_536, 131_072
-COUNTED_FROM = 4
+COUNTED_FROM = 3
 # Shingles of a set are counted in so many buckets; the counts of similar sets are close.
 BUCKETS = 64
 

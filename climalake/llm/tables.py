@@ -5,7 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from climalake.session import scratch_path
 
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limits what a Python worker receives at once to 8 MB, unless the session has a limit of its own.
+
+    Spark counts rows only, and ten thousand long texts may take gigabytes.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, "8m")
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -15,6 +28,7 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     Later steps read the stored rows, so a lost executor costs one task and
     not the work that made them.
     """
+    bound_batches(frame.sparkSession)
     path = scratch_path(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
