@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalake.llm.tables import read, staged
+from climalake.llm.tables import read
 from climalake.llm.words import mix, windows, word_edges, word_hashes
 
 PASSAGE_WORDS = 64
@@ -111,19 +111,20 @@ def score_quality(documents: DataFrame, labels: DataFrame, teaches, carry: tuple
     def passages(texts: pd.Series) -> pd.Series:
         return pd.Series([encode_passages(t).ravel() for t in texts])
 
-    encoded = staged(
-        documents.select(F.struct(*carry).alias("carried"), F.col("doc_id").alias("id"), passages("text").alias("passages")), "passages"
-    )
     chosen = labels.where(teaches).where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    rows = encoded.join(chosen, encoded["id"] == chosen["doc_id"]).select("id", "passages", "quality").orderBy("id").toPandas()
+    rows = (
+        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", F.xxhash64("text").alias("text_key"), passages("text").alias("passages"), "quality").toPandas()
+        .sort_values(["doc_id", "text_key"])
+    )
     model = PassageAttention([np.reshape(x, (-1, FEATURES)) for x in rows["passages"]], rows["quality"].to_numpy(float))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.forward([x.reshape(-1, FEATURES) for x in texts])["p"]) if len(texts) else pd.Series([], dtype=float)
+        return pd.Series(model.forward([encode_passages(t) for t in texts])["p"]) if len(texts) else pd.Series([], dtype=float)
 
-    return encoded.select("carried", "id", score("passages").alias("score"))
+    return documents.select(F.struct(*carry).alias("carried"), F.col("doc_id").alias("id"), score("text").alias("score"))
 
 
 IS_HELD_OUT = "coalesce(crc32(cast({} as string)) % 5 = 0, false)"
