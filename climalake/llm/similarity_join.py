@@ -152,10 +152,10 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     """
     documents = documents.select("doc_id", "text")
     profiles = profiled(documents, width, percent)
-    nodes = staged(
-        profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix", "buckets"))), "nodes"
-    )
-    tokens = nodes.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    sets = profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix", "buckets")))
+    # Prefixes are the bulk of it and needed only here, so they aren't stored again.
+    nodes = staged(sets.drop("prefix"), "nodes")
+    tokens = sets.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
     hubs = tokens.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count("*").alias("c"))
     shared = staged(tokens.join(hubs.where("c > 1"), "token").drop("c"), "shared-tokens")
 
