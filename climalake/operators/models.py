@@ -75,6 +75,7 @@ def city_climate_clusters(latest: DataFrame, k: int = 4, seed: int = 7, max_roun
     k-means from Spark ML gives the start; Lloyd steps then run to a fixed
     point, so every city's own centroid is its nearest one and no cluster is
     empty (a cluster left empty takes the city farthest from its centroid).
+    Clusters that still change after ``max_rounds`` are an error, not a result.
     """
     feats = _standardised_city_climate(latest).cache()
     n = feats.count()
@@ -109,6 +110,9 @@ def city_climate_clusters(latest: DataFrame, k: int = 4, seed: int = 7, max_roun
         assigned = reassigned
         if changed == 0 and not missing_ids:
             break
+    else:
+        if changed:
+            raise RuntimeError(f"clusters still change after {max_rounds} rounds; allow more with max_rounds")
     return assigned.select("city", *CLIMATE_FEATURES, "cluster")
 
 
