@@ -21,7 +21,7 @@ def fingerprint(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"sha256": digests, "code_points": texts.str.len().astype("int64")})
 
 
-def mark_copies(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def mark_copies(documents: DataFrame) -> DataFrame:
     """Every row with the group of equal texts it belongs to and whether it stays.
 
     Texts are equal when they match after deleting ASCII white space; null
@@ -30,27 +30,26 @@ def mark_copies(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> D
 
     The first pass over the hashes fills a Bloom filter with those that may
     occur twice.  In the second, only rows that hit it are shuffled and grouped;
-    the others stay where they are.  Returns ``carried`` (a struct of the
-    ``carry`` columns), ``keep_id``, ``group_size``, ``kept`` and ``sha256``.
+    the others stay where they are.  Returns ``doc_id``, ``keep_id``,
+    ``group_size``, ``kept`` and ``sha256``.
     """
     rows = staged(
-        documents.select(
-            F.struct(*carry).alias("carried"), F.col("doc_id").alias("id"), fingerprint("text").alias("print"),
-        ).select("carried", "id", "print.*", F.monotonically_increasing_id().alias("row")),
+        documents.select("doc_id", fingerprint("text").alias("print"))
+        .select("doc_id", "print.*", F.monotonically_increasing_id().alias("row")),
         "fingerprints",
     )
     repeated = filter_of(rows, "sha256", at_least=2)
     marked = rows.withColumn("repeated", repeated(F.col("sha256")))
     single = marked.where(~F.col("repeated")).select(
-        "carried", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "sha256",
     )
     several = marked.where("repeated")
     groups = several.groupBy("sha256").agg(
-        F.min(F.struct(-F.col("code_points"), "id", "row")).alias("best"), F.count("*").alias("group_size"),
+        F.min(F.struct(-F.col("code_points"), "doc_id", "row")).alias("best"), F.count("*").alias("group_size"),
     )
     grouped = several.join(groups, "sha256").select(
-        "carried", F.col("best.id").alias("keep_id"), "group_size",
+        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "sha256",
     )
     return single.unionByName(grouped)
@@ -59,10 +58,21 @@ def mark_copies(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> D
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the document that stands for its text, and whether it is that one."""
     return mark_copies(read(spark, folder, "documents")).select(
-        "carried.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256"),
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256"),
     )
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without exact copies, with their columns."""
-    return mark_copies(documents, tuple(documents.columns)).where("kept").select("carried.*")
+    """The documents without exact copies, with their columns; the same rows stay as in ``mark_copies``.
+
+    No text is stored.  Both passes read the documents, and only those whose
+    hash may occur twice are shuffled, one of each group per task.
+    """
+    rows = documents.select(
+        F.struct(*documents.columns).alias("carried"), fingerprint("text").alias("print"),
+    ).select("carried", "print.*")
+    repeated = filter_of(rows, "sha256", at_least=2)
+    marked = rows.withColumn("repeated", repeated(F.col("sha256")))
+    order = F.struct(-F.col("code_points"), "carried.doc_id", F.xxhash64("carried.text"))
+    longest = marked.where("repeated").groupBy("sha256").agg(F.min_by("carried", order).alias("carried"))
+    return marked.where(~F.col("repeated")).select("carried.*").unionByName(longest.select("carried.*"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from climalake.llm.bloom import filter_of
 from climalake.llm.components import components
-from climalake.llm.tables import read, staged
+from climalake.llm.tables import read, settled, staged
 from climalake.llm.words import windows, word_hashes
 
 WIDTH, PERCENT = 3, 90
@@ -150,7 +150,10 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     component.  So large groups of near copies need no comparison of all pairs,
     and no link between components is missed.
     """
-    documents = documents.select("doc_id", "text")
+    return settled(lambda: _grouped(documents.select("doc_id", "text"), width, percent), "groups")
+
+
+def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     profiles = profiled(documents, width, percent)
     sets = profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix", "buckets")))
     # Prefixes are the bulk of it and needed only here, so they aren't stored again.
@@ -165,8 +168,8 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
         return _similar(F.col(f"{x}.n"), F.col(f"{y}.n"), rest, percent)
 
     with_hub = shared.alias("x").where(F.expr("node <> hub.node") & may_link("x", "hub"))
-    stars = linked(with_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), nodes, documents, width, percent)
-    stars = staged(stars, "stars")
+    with_hub = with_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    stars = settled(lambda: linked(with_hub, nodes, documents, width, percent), "stars")
     label = components(stars)
     own = label.select("node", F.col("label").alias("own"))
     of_hub = label.select(F.col("node").alias("hub_node"), F.col("label").alias("theirs"))

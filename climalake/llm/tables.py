@@ -1,9 +1,15 @@
 """Reading corpus tables and keeping intermediate ones."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake.session import scratch_path
+from climalake.sources.lake import remove_own_folder
 
+# Folders stored since the innermost call of ``settled`` began.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -30,5 +36,24 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     """
     bound_batches(frame.sparkSession)
     path = scratch_path(frame.sparkSession, label)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def settled(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The frame that ``compute`` returns, stored; what was stored on the way to it is deleted.
+
+    So a job of many steps leaves the shared folder with its result alone.
+    """
+    outer, passing = _passing.get(), []
+    try:
+        _passing.set(passing)
+        frame = compute()
+        _passing.set(outer)
+        return staged(frame, label)
+    finally:
+        _passing.set(outer)
+        for path in passing:
+            remove_own_folder(SparkSession.active(), path)

@@ -1,6 +1,7 @@
 """Deduplication, mixing, encoding, rules and pseudonyms on small tables made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from climalake.llm import byte_bpe, exact_dedup, mixing, pseudonyms, quality_rules, similarity_join
 from climalake.llm.words import count_words, word_hashes
+from climalake.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, source string, kept string, row int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,7 +52,7 @@ def test_exact_copies(documents):
     groups = {}
     for r in rows:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", r.text or ""), []).append(r)
-    got = exact_dedup.mark_copies(documents).select("carried.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256"))).collect()
+    got = exact_dedup.mark_copies(documents).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256"))).collect()
     assert len(got) == len(rows)
     by_id = {r[0]: r for r in got}
     for key, group in groups.items():
@@ -215,3 +217,20 @@ def test_empty_tables(spark):
     ):
         assert operator(none).count() == 0
     assert pseudonyms.pseudonymise(none, "key").count() == 0
+
+
+def test_only_the_result_of_many_steps_stays_stored(spark, documents):
+    before = set(os.listdir(checkpoint_root(spark)))
+    groups = similarity_join.near_duplicates(documents)
+    made = set(os.listdir(checkpoint_root(spark))) - before
+    assert [name.split("-")[0] for name in made] == ["groups"]
+    assert groups.count() == documents.count()
+
+
+def test_longest_copy_stays_with_its_own_columns(spark):
+    # Made-up rows: the same text with other white space, and columns named like the operator's own.
+    rows = [(3, "a b", "x", 1), (2, "a  b", "y", 2), (1, "ab", "z", 3), (None, None, "n", 4), (9, " ", "m", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sha256 string, repeated int")
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(2, "a  b", "y", 2), (9, " ", "m", 5)}
