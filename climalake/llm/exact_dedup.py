@@ -2,23 +2,32 @@
 
 import hashlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from climalake.llm.bloom import filter_of
+from climalake.llm.bloom import column_test, filter_of
 from climalake.llm.tables import read, staged
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
 
-@F.pandas_udf(T.StructType().add("sha256", T.BinaryType()).add("code_points", T.LongType()))
-def fingerprint(texts: pd.Series) -> pd.DataFrame:
-    """SHA-256 of the text without ASCII white space, and the text's full length."""
+PRINT = [T.StructField("sha256", T.BinaryType()), T.StructField("key", T.LongType()), T.StructField("code_points", T.LongType())]
+
+
+def _fingerprints(texts: pd.Series) -> pd.DataFrame:
+    """SHA-256 of each text without ASCII white space, its first eight bytes, and the text's full length."""
     texts = texts.fillna("")
     digests = [hashlib.sha256(t.encode("utf-8", "replace").translate(None, BLANKS)).digest() for t in texts]
-    return pd.DataFrame({"sha256": digests, "code_points": texts.str.len().astype("int64")})
+    keys = np.frombuffer(b"".join(d[:8] for d in digests), np.int64)
+    return pd.DataFrame({"sha256": digests, "key": keys, "code_points": texts.str.len().astype("int64")})
+
+
+@F.pandas_udf(T.StructType(PRINT))
+def fingerprint(texts: pd.Series) -> pd.DataFrame:
+    return _fingerprints(texts)
 
 
 def mark_copies(documents: DataFrame) -> DataFrame:
@@ -38,8 +47,8 @@ def mark_copies(documents: DataFrame) -> DataFrame:
         .select("doc_id", "print.*", F.monotonically_increasing_id().alias("row")),
         "fingerprints",
     )
-    repeated = filter_of(rows, "sha256", at_least=2)
-    marked = rows.withColumn("repeated", repeated(F.col("sha256")))
+    repeated = column_test(filter_of(rows, "key", at_least=2))
+    marked = rows.withColumn("repeated", repeated("key"))
     single = marked.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "sha256",
@@ -68,11 +77,15 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     No text is stored.  Both passes read the documents, and only those whose
     hash may occur twice are shuffled, one of each group per task.
     """
-    rows = documents.select(
-        F.struct(*documents.columns).alias("carried"), fingerprint("text").alias("print"),
-    ).select("carried", "print.*")
-    repeated = filter_of(rows, "sha256", at_least=2)
-    marked = rows.withColumn("repeated", repeated(F.col("sha256")))
+    repeated = filter_of(documents.select(fingerprint("text").alias("print")).select("print.key"), "key", at_least=2)
+
+    @F.pandas_udf(T.StructType([*PRINT, T.StructField("repeated", T.BooleanType())]))
+    def compared(texts: pd.Series) -> pd.DataFrame:
+        prints = _fingerprints(texts)
+        return prints.assign(repeated=repeated(prints["key"].to_numpy()))
+
+    marked = documents.select(F.struct(*documents.columns).alias("carried"), compared("text").alias("print"))
+    marked = marked.select("carried", "print.*")
     order = F.struct(-F.col("code_points"), "carried.doc_id", F.xxhash64("carried.text"))
     longest = marked.where("repeated").groupBy("sha256").agg(F.min_by("carried", order).alias("carried"))
     return marked.where(~F.col("repeated")).select("carried.*").unionByName(longest.select("carried.*"))

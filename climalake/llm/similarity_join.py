@@ -1,6 +1,7 @@
 """Jaccard join of texts on word shingles, with prefix filters under several token orders."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalake.llm.bloom import filter_of
+from climalake.llm.bloom import column_test, filter_of
 from climalake.llm.components import components
 from climalake.llm.tables import read, settled, staged
 from climalake.llm.words import windows, word_hashes
@@ -16,7 +17,7 @@ from climalake.llm.words import windows, word_hashes
 WIDTH, PERCENT = 3, 90
 # The first order ranks shingles by the commonest words and shingles; these bound its table.
 RANKED_WORDS, RANKED_SHINGLES = 65_536, 131_072
-COUNTED_FROM = 3
+COUNTED_FROM, SPAN_WORDS = 3, 1_000_000
 # Shingles of a set are counted in so many buckets; the counts of similar sets are close.
 BUCKETS = 64
 
@@ -27,15 +28,21 @@ def prefix_length(n, percent: int):
 
 
 def _frequent(width: int):
-    """Words and shingles that come several times in a batch of texts, with their counts."""
+    """Words and shingles that come several times in a run of texts of about ``SPAN_WORDS`` words, with their counts."""
+
+    def often(kind: str, hashes: list[np.ndarray]) -> pd.DataFrame:
+        token, n = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)
+        return pd.DataFrame({"kind": kind, "token": token.view(np.int64), "n": n})[n >= COUNTED_FROM]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = [word_hashes(t) for t in batch["text"]]
-            for kind, values in (("word", words), ("shingle", [np.unique(windows(w, width)) for w in words])):
-                token, n = np.unique(np.concatenate([np.empty(0, np.uint64), *values]), return_counts=True)
-                often = n >= COUNTED_FROM
-                yield pd.DataFrame({"kind": kind, "token": token[often].view(np.int64), "n": n[often]})
+        words: list[np.ndarray] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                words += [word_hashes(t) for t in batch["text"]]
+            if batch is None or sum(map(len, words)) >= SPAN_WORDS:
+                yield often("word", words)
+                yield often("shingle", [np.unique(windows(w, width)) for w in words])
+                words = []
 
     return count
 
@@ -120,8 +127,8 @@ def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int,
     pairs = staged(pairs.join(x, "a").join(y, "b").where(close).select("a", "b"), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = staged(nodes.select("node", "text_key").join(ends, "node"), "wanted")
-    may_be = filter_of(wanted, "text_key")
-    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").where(may_be(F.col("text_key")))
+    may_be = column_test(filter_of(wanted, "text_key"))
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").where(may_be("text_key"))
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key")
     sets = staged(texts.select("node", shingle_set("text").alias("s")), "sets")
     a, b = (sets.select(F.col("node").alias(end), F.col("s").alias(f"s_{end}")) for end in ("a", "b"))

@@ -15,12 +15,12 @@ BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Limits what a Python worker receives at once to 8 MB, unless the session has a limit of its own.
+    """Limits what a Python worker receives at once to 2 MB, unless the session has a limit of its own.
 
     Spark counts rows only, and ten thousand long texts may take gigabytes.
     """
     if spark.conf.get(BATCH_LIMIT, None) is None:
-        spark.conf.set(BATCH_LIMIT, "8m")
+        spark.conf.set(BATCH_LIMIT, "2m")
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
