@@ -84,7 +84,8 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the raw-row ingest stream over everything landed; returns the raw table."""
+    """Ingest everything landed; returns the raw table. Rejected responses go to the quarantine table beside it."""
+    run_quarantine(spark, landing_dir, root, max_files_per_trigger)
     run_to_end(start_raw_ingest(spark, landing_dir, f"{root}/clima_horario", f"{root}/_checkpoints/raw", max_files_per_trigger))
     return spark.read.schema(schemas.RAW_WEATHER).parquet(f"{root}/clima_horario").select(*schemas.RAW_WEATHER_COLUMNS)
 
