@@ -19,8 +19,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``lines`` (hash and length of each different line that
-    has a word) and ``longest``, the two longest of them, which copies and near
-    copies of a text nearly always share.  A null text counts as empty.
+    has a word) and ``copy_of``, a hash of the whole text without white space,
+    which only copies share.  A null text counts as empty.
     """
     return (
         documents.withColumn("text", F.coalesce("text", F.lit("")))
@@ -28,6 +28,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "w": F.expr(f"array_remove(split(text, '{BLANK}'), '')"),
             "l": F.expr(r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"),
             "word_chars": F.expr(f"cast(length(regexp_replace(text, '{BLANK}', '')) as long)"),
+            "copy_of": F.expr(f"xxhash64(regexp_replace(text, '{BLANK}', ''))"),
             "n_symbols": F.expr("cast(length(regexp_replace(text, '[^#*$%&|<>]+', '')) as long)"),
         })
         .withColumns({
@@ -50,12 +51,9 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "transform(filter(ordered, (x, i) -> coalesce(x.hash = get(ordered, i - 1).hash, false)"
             " or coalesce(x.hash = get(ordered, i + 1).hash, false)), x -> x.at)"
         ))
-        .withColumns({
-            "n_repeat_words": F.expr(
-                "cast(size(array_distinct(concat(repeated, transform(repeated, x -> x + 1), transform(repeated, x -> x + 2)))) as long)"
-            ),
-            "longest": F.expr("slice(sort_array(lines, false), 1, 2)"),
-        })
+        .withColumn("n_repeat_words", F.expr(
+            "cast(size(array_distinct(concat(repeated, transform(repeated, x -> x + 1), transform(repeated, x -> x + 2)))) as long)"
+        ))
         .drop("windows", "ordered", "repeated")
     )
 
@@ -74,10 +72,8 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         text_counts(documents.select("doc_id", F.col(host).alias("host"), "text", F.monotonically_increasing_id().alias("row"))),
         "text-counts",
     )
-    # Documents that share a line are copies when they share their longest other line too.
-    other = F.expr("coalesce(if(hash = longest[0].hash, get(longest, 1).hash, longest[0].hash), 0L)")
-    lines = counted.select("row", "longest", "host", F.inline("lines")).select(
-        "row", other.alias("copy_of"), "length", F.xxhash64(F.col("host").isNull(), "host", "hash").alias("line")
+    lines = counted.select("row", "copy_of", "host", F.inline("lines")).select(
+        "row", "copy_of", "length", F.xxhash64(F.col("host").isNull(), "host", "hash").alias("line")
     )
     shared = (
         lines.select("line", "copy_of").distinct().groupBy("line").count()

@@ -173,6 +173,14 @@ def test_lines_of_many_documents_cost_a_document_its_place(spark):
     assert not kept.pop(0) and all(kept.values())
 
 
+def test_documents_that_share_several_long_lines_are_different_documents(spark):
+    rng = random.Random(16)
+    header, footer = sentence(rng, 60), sentence(rng, 45)
+    rows = [(i, f"{header}\n{sentence(rng, 12)}\n{footer}", "shop") for i in range(25)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed or r.kept for r in judged)
+
+
 # Invented personal data in the usual formats.
 PERSONAL = {
     "jane.34@mail7.example.com": r"u[0-9a-f]{12}@example\.com",
