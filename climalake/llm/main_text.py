@@ -15,7 +15,9 @@ from climalake.llm.labelled_pages import labelled_pages
 from climalake.llm.tables import read
 
 UNSEEN = frozenset("script style template noscript head title svg math iframe object".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What can stand in a page's head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+EMPTY = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
@@ -75,7 +77,13 @@ class Blocks(HTMLParser):
                     pass
                 return
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -103,6 +111,8 @@ class Blocks(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(self.tags[t] > 0 for t in UNSEEN):
             self.text.append(data)
             if self.tags["a"] > 0:

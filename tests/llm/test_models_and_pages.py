@@ -60,6 +60,14 @@ def test_pages_give_their_article(spark):
     assert extract_main_text(frame.limit(0)).count() == 0
 
 
+def test_head_ends_without_its_end_tag(field):
+    whole = field.extract(PAGE)
+    assert whole.startswith("Fish & chips")
+    assert field.extract(PAGE.replace("</head>", "")) == whole
+    assert field.extract(PAGE.replace("</head><body>", "")) == whole
+    assert [text for text, _, _ in Blocks("<head><title>T</title><noscript><p>off</p></noscript><meta>plain text").found] == ["plain text"]
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 400)
     monkeypatch.setattr(warc, "BUNDLE_BYTES", 2_000)
