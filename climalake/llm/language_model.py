@@ -13,16 +13,18 @@ from climalake.llm.words import mix, word_endings, word_hashes
 
 # Stands for the end of a text; no word has this hash but by chance.
 END = np.uint64(0)
-# The commonest words are units of the model; other words share one by their ending.
+# The commonest words are units of the model; other words are dealt to units by their ending.
 WORD_UNITS, ENDING_UNITS = 384, 128
 UNITS = WORD_UNITS + ENDING_UNITS
 DIMENSIONS, NOISE, BATCH, RATE = 24, 64, 8192, 0.05
-# Counts of this many words travel to the workers, those of the others are joined.
+# So many words within the units have vectors of their own, times the square root of the training tokens.
+WORDS_BY_ROOT = 2
+# Counts of at least this many words travel to the workers, those of the others are joined.
 COUNTED_WORDS = 262_144
 
 
 def tokens_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with the end of the text, and for each the unit it has unless it is a common word."""
+    """Word hashes with the end of the text, and for each the unit it has unless it is one of the commonest."""
     ending = mix(word_endings(text)) % np.uint64(ENDING_UNITS)
     return np.append(word_hashes(text), END), np.append(ending.astype(np.int64) + WORD_UNITS, WORD_UNITS)
 
@@ -37,15 +39,21 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @dataclass
 class Vocabulary:
-    """Counts of common words, sorted by hash, and what the model needs to know of the rest."""
+    """Counts of common words, sorted by hash, and what the model needs to know of the rest.
+
+    A word's piece is its row in the model: a unit for the commonest, then unit
+    by unit the piece that all rare words of the unit share (``rest``) and those
+    of its words with vectors of their own.
+    """
 
     token: np.ndarray
     count: np.ndarray
-    unit: np.ndarray
+    piece: np.ndarray
     total: int
     distinct: int
-    unit_total: np.ndarray
-    unit_distinct: np.ndarray
+    piece_total: np.ndarray
+    rest: np.ndarray
+    rest_distinct: np.ndarray
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token in the table, and whether it is there."""
@@ -57,73 +65,96 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The words with the highest counts, and totals over all words."""
-    top = counts.orderBy(F.desc("n"), "token").limit(COUNTED_WORDS).toPandas()
-    token, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    unit = top["unit"].to_numpy(np.int64).copy()
-    own = np.concatenate([np.flatnonzero(token == END), np.flatnonzero(token != END)[: WORD_UNITS - 1]])
     size, kinds = np.zeros(UNITS, np.int64), np.zeros(UNITS, np.int64)
     for u, total, distinct in counts.groupBy("unit").agg(F.sum("n"), F.count("*")).collect():
         size[u], kinds[u] = total, distinct
     whole = int(size.sum()), int(kinds.sum())
-    np.subtract.at(size, unit[own], n[own])
-    np.subtract.at(kinds, unit[own], 1)
-    unit[own] = np.arange(len(own))
-    size[: len(own)] = n[own]
+    within = int(WORDS_BY_ROOT * whole[0] ** 0.5)
+    top = counts.orderBy(F.desc("n"), "token").limit(max(COUNTED_WORDS, WORD_UNITS + within)).toPandas()
+    token, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    unit = top["unit"].to_numpy(np.int64)
+    ranked = np.concatenate([np.flatnonzero(token == END), np.flatnonzero(token != END)])
+    first, more = ranked[:WORD_UNITS], ranked[WORD_UNITS : WORD_UNITS + within]
+    np.subtract.at(size, unit[first], n[first])
+    np.subtract.at(kinds, unit[first], 1)
+    size[: len(first)] = n[first]
+
+    more = more[np.argsort(unit[more], kind="stable")]
+    ending = unit - WORD_UNITS
+    own = np.bincount(ending[more], minlength=ENDING_UNITS)
+    rest = UNITS + np.arange(ENDING_UNITS) + np.cumsum(own) - own
+    piece = rest[ending]
+    piece[more] = UNITS + np.arange(len(more)) + ending[more] + 1
+    piece[first] = np.arange(len(first))
+    sizes = np.concatenate([size, np.zeros(ENDING_UNITS + len(more), np.int64)])
+    sizes[piece[more]] = n[more]
+    sizes[rest] = size[WORD_UNITS:]
+    np.subtract.at(sizes, rest[ending[more]], n[more])
     order = np.argsort(token)
-    return Vocabulary(token[order], n[order], unit[order], *whole, size, kinds)
+    return Vocabulary(token[order], n[order], piece[order], *whole, sizes, rest, kinds[WORD_UNITS:] - own)
+
+
+def shares(sizes: np.ndarray) -> np.ndarray:
+    """Add-one shares of the units, then those of the pieces within units; each part sums to one."""
+    return np.concatenate([(part + 1.0) / (part + 1.0).sum() for part in (sizes[:UNITS], sizes[UNITS:])])
+
+
+def unit_of(pieces: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    return np.where(pieces < UNITS, pieces, WORD_UNITS - 1 + np.searchsorted(rest, pieces, "right"))
 
 
 def _positions(texts: pd.Series) -> np.ndarray:
-    """Rows of two previous units and the next one, for every token of the texts."""
+    """Rows of two previous pieces and the next one, for every token of the texts."""
     rows = []
-    for units in texts:
-        padded = np.concatenate([[0, 0], units])
+    for pieces in texts:
+        padded = np.concatenate([[0, 0], pieces])
         rows.append(np.stack([padded[1:-1], padded[:-2], padded[2:]]))
     return np.concatenate(rows, 1).astype(np.int64)
 
 
 def initial(unigram: np.ndarray) -> dict[str, np.ndarray]:
-    """A model that gives every unit its share in the corpus, whatever comes before."""
-    vectors = np.random.default_rng(7).normal(0, 0.3, (UNITS, DIMENSIONS))
+    """A model that gives every unit and piece its share in the corpus, whatever comes before."""
+    vectors = np.random.default_rng(7).normal(0, 0.3, (len(unigram), DIMENSIONS))
     model = {"seen": vectors, "near": np.eye(DIMENSIONS), "far": np.eye(DIMENSIONS) / 2,
-             "next": np.zeros((UNITS, DIMENSIONS)), "bias": np.log(unigram)}
+             "next": np.zeros((len(unigram), DIMENSIONS)), "bias": np.log(unigram)}
     return {k: v.astype(np.float32) for k, v in model.items()}
 
 
-def _added(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Values summed by unit."""
+def _added(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows, and the values summed by row."""
     order = np.argsort(rows, kind="stable")
-    row, first = np.unique(rows[order], return_index=True)
-    out = np.zeros((UNITS, *values.shape[1:]), np.float32)
-    out[row] = np.add.reduceat(values[order], first)
-    return out
+    ordered = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[first], np.add.reduceat(values[order], first)
 
 
-def contrast(model: dict[str, np.ndarray], gained: dict[str, np.ndarray], unigram: np.ndarray, at: np.ndarray, rng) -> None:
-    """One step: tell the true next units from noise drawn from the unigram shares."""
+def contrast(
+    model: dict[str, np.ndarray], gained: dict[str, np.ndarray], unigram: np.ndarray, among: slice, at: np.ndarray, rng
+) -> None:
+    """One step: tell the true next units, or pieces within units, from noise drawn from their unigram shares."""
     near, far, target = at
     seen_near, seen_far = model["seen"][near], model["seen"][far]
     context = seen_near @ model["near"] + seen_far @ model["far"]
-    noise = rng.choice(UNITS, NOISE, p=unigram)
+    noise = among.start + rng.choice(among.stop - among.start, NOISE, p=unigram[among])
     odds = np.log(NOISE * unigram).astype(np.float32)
     vectors, others = model["next"][target], model["next"][noise]
     true = -1 / (1 + np.exp((context * vectors).sum(1) + model["bias"][target] - odds[target]))
     false = 1 / (1 + np.exp(-(context @ others.T + model["bias"][noise] - odds[noise])))
     pull = true[:, None] * vectors + false @ others
-    step = {
-        "next": _added(target, true[:, None] * context), "bias": _added(target, true),
-        "near": seen_near.T @ pull, "far": seen_far.T @ pull,
-        "seen": _added(near, pull @ model["near"].T) + _added(far, pull @ model["far"].T),
-    }
-    np.add.at(step["next"], noise, false.T @ context)
-    np.add.at(step["bias"], noise, false.sum(0))
-    for k, gradient in step.items():
-        gradient /= len(target)
-        gained[k] += gradient**2
-        model[k] -= RATE * gradient / np.sqrt(gained[k] + 1e-8)
-
-
-def train(encoded: DataFrame, unigram: np.ndarray) -> dict[str, np.ndarray]:
+    ahead = np.concatenate([true[:, None] * context, false.T @ context]), np.concatenate([true, false.sum(0)])
+    rows, ahead = _added(np.concatenate([target, noise]), np.column_stack(ahead))
+    behind = _added(np.concatenate([near, far]), np.concatenate([pull @ model["near"].T, pull @ model["far"].T]))
+    every = slice(None)
+    for k, rows, gradient in (
+        ("next", rows, ahead[:, :-1]), ("bias", rows, ahead[:, -1]), ("seen", *behind),
+        ("near", every, seen_near.T @ pull), ("far", every, seen_far.T @ pull),
+    ):
+        gradient = gradient / np.float32(len(target))
+        gained[k][rows] += gradient**2
+        model[k][rows] -= RATE * gradient / np.sqrt(gained[k][rows] + 1e-8)
+
+
+def train(encoded: DataFrame, unigram: np.ndarray, rest: np.ndarray) -> dict[str, np.ndarray]:
     """The model after every task has learnt from its texts, averaged by number of tokens.
 
     All tasks begin with the same model.  Their results are summed in Spark, so
@@ -137,44 +168,60 @@ def train(encoded: DataFrame, unigram: np.ndarray) -> dict[str, np.ndarray]:
         gained = {k: np.zeros_like(v) for k, v in model.items()}
         for batch in batches:
             if len(batch):
-                at = _positions(batch["units"])
+                at = _positions(batch["pieces"])
                 for chosen in np.array_split(rng.permutation(at.shape[1]), max(1, at.shape[1] // BATCH)):
-                    contrast(model, gained, unigram, at[:, chosen], rng)
+                    near, far, piece = part = at[:, chosen]
+                    contrast(model, gained, unigram, slice(0, UNITS), np.stack([near, far, unit_of(piece, rest)]), rng)
+                    if (within := piece >= UNITS).any():
+                        contrast(model, gained, unigram, slice(UNITS, len(unigram)), part[:, within], rng)
                 n += at.shape[1]
         if n:
-            flat = np.concatenate([model[k].ravel() for k in names]).astype(np.float64)
-            yield pd.DataFrame({"n": [n], "weights": [flat * n]})
+            flat = np.concatenate([model[k].ravel() for k in names])
+            yield pd.DataFrame({"n": [n], "weights": [(flat * np.float32(n)).tobytes()]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, total = 0, 0.0
         for batch in batches:
             for m, weights in batch.itertuples(index=False):
-                n, total = n + m, total + weights
+                n, total = n + m, total + np.frombuffer(weights, np.float32)
         if n:
-            yield pd.DataFrame({"n": [n], "weights": [total]})
+            yield pd.DataFrame({"n": [n], "weights": [total.tobytes()]})
 
-    kind = "n long, weights array<double>"
-    parts = encoded.select("units").mapInPandas(learn, kind).repartition(8).mapInPandas(add, kind).toPandas()
+    # As bytes, since a list of numbers takes the driver many times the memory.
+    kind = "n long, weights binary"
+    parts = encoded.select("pieces").mapInPandas(learn, kind).repartition(8).mapInPandas(add, kind).toPandas()
     if not len(parts):
         return start
-    flat, model = np.sum(np.stack(parts["weights"]), axis=0) / parts["n"].sum(), {}
+    flat, model = np.sum([np.frombuffer(w, np.float32) for w in parts["weights"]], axis=0, dtype=np.float64) / parts["n"].sum(), {}
     for k in names:
         model[k], flat = flat[: start[k].size].reshape(start[k].shape).astype(np.float32), flat[start[k].size :]
     return model
 
 
-def log_probabilities(model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables whose sum is the natural log-probability of a unit after two others.
+def _log_share(model: dict[str, np.ndarray], among: slice, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each target among some rows of the model."""
+    out, vectors, bias = np.empty(len(target)), model["next"][among].T, model["bias"][among]
+    for i in range(0, len(target), BATCH):
+        scores = context[i : i + BATCH] @ vectors + bias
+        scores -= scores.max(1, keepdims=True)
+        true = scores[np.arange(len(scores)), target[i : i + BATCH] - among.start]
+        out[i : i + BATCH] = true - np.log(np.exp(scores, out=scores).sum(1))
+    return out
 
-    The first two hold the scores of the next unit by the previous unit and by
-    the one before; the third has the normaliser of each pair.
-    """
-    near = model["seen"] @ model["near"] @ model["next"].T + model["bias"]
-    far = model["seen"] @ model["far"] @ model["next"].T
-    near_top, far_top = near.max(1, keepdims=True), far.max(1, keepdims=True)
-    # The sum over next units of exp(near + far), for all pairs in one matrix product.
-    total = np.exp(near - near_top) @ np.exp(far - far_top).T
-    return near, far, -(np.log(np.maximum(total, 1e-30)) + near_top + far_top.T)
+
+def log_probabilities(model: dict[str, np.ndarray], rest: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each piece after two others: that of its unit, and within the unit its own."""
+    near, far, piece = at
+    context = (model["seen"] @ model["near"])[near] + (model["seen"] @ model["far"])[far]
+    unit = unit_of(piece, rest)
+    out = _log_share(model, slice(0, UNITS), context, unit)
+    order = np.argsort(unit, kind="stable")
+    edges = np.searchsorted(unit[order], np.arange(WORD_UNITS, UNITS + 1))
+    for begin, end, lo, hi in zip(edges, edges[1:], rest, [*rest[1:], len(model["bias"])]):
+        if end > begin and hi > lo + 1:
+            chosen = order[begin:end]
+            out[chosen] += _log_share(model, slice(lo, hi), context[chosen], piece[chosen])
+    return out
 
 
 def score_texts(documents: DataFrame, held_out) -> DataFrame:
@@ -182,8 +229,10 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
 
     ``held_out`` is a condition; rows that meet it are scored but teach nothing.
     Null and empty texts consist of the end token.  The model gives the
-    probability of the next unit after two units, and a word that shares its
-    unit gets its share of the unit's add-one counts, so all words and one
+    probability of the next unit after two words, then that of the word within
+    its unit.  The number of words with vectors of their own grows with the
+    square root of the training tokens; the rare words of a unit have one in
+    common and share its probability by add-one counts, so all words and one
     unknown word per unit sum to one.  Without training rows every text scores
     by equal shares.
     """
@@ -195,20 +244,21 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     words = vocabulary(counts)
     shared = documents.sparkSession.sparkContext.broadcast(vars(words))
 
-    @F.pandas_udf("n_tokens long, n_known long, own_log double, shared_log double, units array<short>, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, own_log double, shared_log double, pieces array<int>, rare array<long>")
     def encode(texts: pd.Series) -> pd.DataFrame:
         known, rows = Vocabulary(**shared.value), []
         logs = np.log10(known.count + 1.0)
         for text in texts:
             tokens, units = tokens_of(text)
             at, found = known.find(tokens)
-            units[found] = known.unit[at[found]]
+            pieces = known.rest[units - WORD_UNITS]
+            pieces[found] = known.piece[at[found]]
             log = np.zeros(len(tokens))
             log[found] = logs[at[found]]
-            own = units < WORD_UNITS
-            rows.append((len(tokens), found.sum(), log[own].sum(), log[~own].sum(), units.astype(np.int16),
+            own = ~np.isin(pieces, known.rest)
+            rows.append((len(tokens), found.sum(), log[own].sum(), log[~own].sum(), pieces.astype(np.int32),
                          tokens[~found].view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "own_log", "shared_log", "units", "rare"])
+        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "own_log", "shared_log", "pieces", "rare"])
 
     encoded = staged(
         documents.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), encode("text").alias("e"))
@@ -219,28 +269,26 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more_log")
     )
 
-    share = (words.unit_total + 1.0) / (words.unit_total + 1.0).sum()
-    tables = documents.sparkSession.sparkContext.broadcast(
-        (*log_probabilities(train(encoded.where("not held_out"), share)), np.log(words.unit_total + words.unit_distinct + 1.0))
-    )
+    model = train(encoded.where("not held_out"), shares(words.piece_total), words.rest)
+    size = np.zeros(len(words.piece_total))
+    size[words.rest] = np.log(words.piece_total[words.rest] + words.rest_distinct + 1.0)
+    tables = documents.sparkSession.sparkContext.broadcast((model, words.rest, size))
 
     @F.pandas_udf("double")
-    def unit_score(texts: pd.Series) -> pd.Series:
-        near, far, normaliser, size = tables.value
-        out = []
-        for units in texts:
-            a, b, c = _positions([units])
-            logs = near[a, c].astype(np.float64) + far[b, c] + normaliser[a, b] - np.where(c < WORD_UNITS, 0, size[c])
-            out.append(logs.sum() / np.log(10))
-        return pd.Series(out)
-
-    scored = encoded.withColumn("units", unit_score("units")).drop("rare").join(rare, "row", "left")
+    def piece_score(texts: pd.Series) -> pd.Series:
+        model, rest, size = tables.value
+        at = _positions(texts)
+        logs = log_probabilities(model, rest, at) - size[at[2]]
+        begin = np.cumsum([0, *map(len, texts)])[:-1]
+        return pd.Series(np.add.reduceat(logs, begin) / np.log(10))
+
+    scored = encoded.withColumn("pieces", piece_score("pieces")).drop("rare").join(rare, "row", "left")
     more = F.coalesce("more_log", F.lit(0.0)) + F.col("shared_log")
     base = F.lit(float(np.log10(words.total + words.distinct + 1)))
     return scored.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.col("own_log") + more - F.col("n_tokens") * base).alias("base_score"), (F.col("units") + more).alias("score"),
+        (F.col("own_log") + more - F.col("n_tokens") * base).alias("base_score"), (F.col("pieces") + more).alias("score"),
     )
 
 

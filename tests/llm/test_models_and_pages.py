@@ -166,8 +166,21 @@ def test_language_model_counts_and_scores(spark):
 
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
-    model = language_model.initial(np.full(language_model.UNITS, 1 / language_model.UNITS))
+    units, ends = language_model.UNITS, language_model.ENDING_UNITS
+    rest = units + 3 * np.arange(ends)
+    model = language_model.initial(language_model.shares(np.ones(units + 3 * ends)))
     model["next"] = rng.normal(0, 1, model["next"].shape).astype(np.float32)
-    near, far, normaliser = language_model.log_probabilities(model)
-    for a, b in ((0, 0), (3, 500), (77, 12)):
-        assert np.exp(near[a].astype(float) + far[b] + normaliser[a, b]).sum() == pytest.approx(1, abs=1e-3)
+    words = np.concatenate([np.arange(language_model.WORD_UNITS), np.arange(units, units + 3 * ends)])
+    for a, b in ((0, 0), (3, 600), (777, 12)):
+        at = np.stack([np.full(len(words), a), np.full(len(words), b), words])
+        assert np.exp(language_model.log_probabilities(model, rest, at)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_more_words_have_vectors_of_their_own_in_a_larger_corpus(spark):
+    def words_with_vectors(times):
+        counts = spark.range(3_000).selectExpr("id as token", "cast(384 + id % 128 as int) as unit", f"cast({times} * (3001 - id) + 1 as long) as n")
+        known = language_model.vocabulary(counts)
+        assert known.piece_total[language_model.UNITS :].sum() == known.piece_total[language_model.WORD_UNITS : language_model.UNITS].sum()
+        return (~np.isin(known.piece, known.rest)).sum()
+
+    assert language_model.UNITS < words_with_vectors(0.01) < words_with_vectors(0.04)
