@@ -157,10 +157,19 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     component.  So large groups of near copies need no comparison of all pairs,
     and no link between components is missed.
     """
-    return settled(lambda: _grouped(documents.select("doc_id", "text"), width, percent), "groups")
+
+    def named() -> DataFrame:
+        grouped = _grouped(documents.select("doc_id", "text"), width, percent)
+        smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+        return grouped.join(smallest, "group", "left").select(
+            "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
+        )
+
+    return settled(named, "groups")
 
 
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every document's id, hash of its text and size of its set, and a hash for its group unless it has no words."""
     profiles = profiled(documents, width, percent)
     sets = profiles.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_key", "n", "prefix", "buckets")))
     # Prefixes are the bulk of it and needed only here, so they aren't stored again.
@@ -192,12 +201,8 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     others = apart.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     label = components(stars.unionByName(linked(others, nodes, documents, width, percent)))
 
-    grouped = profiles.join(label, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("label", "node")).alias("group")
-    )
-    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
+    return profiles.join(label, "node", "left").select(
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("label", "node")).alias("group")
     )
 
 
@@ -207,6 +212,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest ``doc_id``."""
-    first = near_duplicates(documents, width, percent).where("doc_id <=> component_id").select("doc_id").distinct()
-    return documents.alias("d").join(first.alias("f"), F.expr("d.doc_id <=> f.doc_id"), "left_semi")
+    """One document of each group of similar texts, the one with the smallest ``doc_id``.
+
+    A missing ``doc_id`` comes last; of rows that share it, the hash of the text
+    decides, and of rows with one text any stays.  Texts without words all stay.
+    """
+    grouped = settled(lambda: _grouped(documents.select("doc_id", "text"), width, percent), "groups")
+    rows = grouped.where("group is not null").groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("times"))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key", "times")
+    first = rows.groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key", "first.times")
+    blank = grouped.where("group is null").select("doc_id", "text_key", F.lit(1).cast("long").alias("times")).distinct()
+    first = first.unionByName(blank)
+
+    def those(keys: DataFrame) -> DataFrame:
+        return documents.alias("d").join(
+            keys.alias("f"), F.expr("d.doc_id <=> f.doc_id and xxhash64(d.text) = f.text_key"), "left_semi"
+        )
+
+    repeated = first.where("times > 1")
+    if repeated.isEmpty():
+        return those(first)
+    one = those(repeated).select(F.struct(*documents.columns).alias("carried"))
+    one = one.groupBy("carried.doc_id", F.xxhash64("carried.text").alias("text_key")).agg(F.first("carried").alias("carried"))
+    return those(first.where("times = 1")).unionByName(one.select("carried.*"))

@@ -101,6 +101,14 @@ def test_dropping_near_duplicates_keeps_rows_without_id(documents):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_one_row_of_a_group_stays_whatever_its_ids(spark):
+    rng = random.Random(21)
+    a, b, c = (sentence(rng, 200) for _ in range(3))
+    rows = [(1, a), (1, a + " end"), (2, a), (None, b), (None, b + " end"), (3, c), (3, c), (None, ""), (None, " ")]
+    kept = similarity_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:9]) for r in kept) == sorted([(1, a[:9]), (0, b[:9]), (3, c[:9]), (0, ""), (0, " ")])
+
+
 def test_sainte_lague_gives_seats_to_the_highest_quotients():
     rng = random.Random(2)
     for _ in range(200):
