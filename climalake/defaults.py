@@ -35,13 +35,7 @@ RENAMES = {
     "relative_humidity_2m": "humidity_pct",
     "wind_speed_10m": "viento_kmh",
     "precipitation": "precipitacion_mm",
-    "weather_code": "weather_code",
     "ciudad": "city",
-    "latitud": "latitud",
-    "longitud": "longitud",
-    "fecha_extraccion": "fecha_extraccion",
-    "fecha": "fecha",
-    "hora": "hora",
 }
 
 # Fill values for missing cells: numbers become 0, text becomes this label.
@@ -69,3 +63,5 @@ EARTH_RADIUS_KM = 6371.0088
 FORECAST_ERROR_CONTEXT = "forecast/"
 GEOCODING_ERROR_CONTEXT = "geocoding/"
 ERROR_BODY_CHARS = 200
+# Text for a city that the geocoder doesn't find: "<text><city>".
+NO_METADATA = "No se encontraron metadatos para "

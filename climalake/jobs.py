@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake import schemas
-from climalake.operators import cleaning, enrich, geo, metadata, models, quality, sequences, stats, summaries
+from climalake.operators import cleaning, enrich, forecasts, geo, metadata, models, quality, sequences, stats, summaries
 from climalake.plans import extract as extract_plan
 from climalake.plans import refresh as refresh_plan
 from climalake.plans.process import ProcessRun, process_hourly, run_process
@@ -201,6 +201,21 @@ def metadata_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read_metadata(spark, f"{root}/raw/ciudades_metadata")
 
 
+def metadata_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the metadata table from landed searches; returns its quarantine table with the reasons."""
+    root = scratch_path(spark, "extract")
+    quarantine = f"{root}/quarantine/ciudades"
+    extract_plan.refresh_metadata(spark, table(spark, source_dir, "respuestas_geo"), f"{root}/raw/ciudades_metadata", quarantine)
+    return lake.read_table(spark, quarantine, schemas.METADATA_QUARANTINE)
+
+
+def failed_request_retries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests of both services to send again, since no answer to them was usable."""
+    landed = responses.distinct_responses(table(spark, source_dir, "respuestas_clima"))
+    searches = responses.distinct_responses(table(spark, source_dir, "respuestas_geo"))
+    return request_build.failed_requests(responses.validate_forecast(landed), responses.validate_geocoding(searches))
+
+
 def extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both extraction flows over landed responses, one report row per flow."""
     root = scratch_path(spark, "extract")
@@ -224,6 +239,24 @@ def append_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read_raw_weather(spark, path)
 
 
+def raw_compaction_job(spark: SparkSession, source_dir: str, target_bytes: int = 128 * 2**20) -> DataFrame:
+    """Lay the history out by date and hour, append landed rows, merge small files; returns rows and files per partition."""
+    path = f"{scratch_path(spark, 'raw')}/clima_horario"
+    lake.append_partitioned(table(spark, source_dir, "clima_horario"), path)
+    lake.append_partitioned(_ingested_rows(spark, source_dir), path)
+    before = lake.compact_partitions(spark, path, target_bytes=target_bytes)
+    after = lake.partition_files(spark, path).withColumnRenamed("archivos", "archivos_despues")
+    return after.join(before, ["fecha", "hora"]).select("fecha", "hora", "filas", "archivos_antes", "archivos_despues")
+
+
+def city_name_repair_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw history with repaired city names as a raw table by date and hour; returns the table read back."""
+    path = f"{scratch_path(spark, 'raw')}/clima_horario"
+    repaired = cleaning.repair_city_names(table(spark, source_dir, "clima_horario"), table(spark, source_dir, "ciudades"))
+    lake.overwrite_with_schema(repaired, path, partition_by=("fecha", "hora"))
+    return lake.read_raw_weather(spark, path)
+
+
 def overwrite_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace a metadata table holding the current snapshot with one from landed searches."""
     path = f"{scratch_path(spark, 'raw')}/ciudades_metadata"
@@ -356,6 +389,11 @@ def next_hour_temperature_model(spark: SparkSession, source_dir: str) -> DataFra
     return models.next_hour_temperature_model(latest_rows(spark, source_dir))
 
 
+def forecast_correction_model(spark: SparkSession, source_dir: str, train_until: str = "2024-10-01") -> DataFrame:
+    """Corrected temperature forecasts of later months, learnt from how earlier ones turned out."""
+    return forecasts.forecast_correction(table(spark, source_dir, "clima_horario"), train_until)
+
+
 # --- refresh runs ----------------------------------------------------------------
 
 

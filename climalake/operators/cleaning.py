@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 
 from climalake import defaults as D
 from climalake.functions.numeric import nan_to_null
+from climalake.functions.text import name_normal_form
 from climalake.functions.times import parse_local_time
+from climalake.sources.lake import stage
 
 # Order that decides which reading of a city-hour survives: the newest
 # extraction as text, then the greater measurements and coordinates.
@@ -125,6 +127,30 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
+def repair_city_names(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Raw rows with misspelt and missing city names replaced by configured ones.
+
+    A name that isn't configured becomes the one configured name that differs
+    from it only in case, accents, Unicode form or spacing.  A missing name becomes
+    the one that is configured for exactly the row's coordinates.  Where no name or
+    several would do, the row stays as it is; no row is lost or multiplied, and
+    repairing again changes nothing.
+    """
+    names = cities.where(F.col("nombre").isNotNull()).select("nombre", "latitud", "longitud").distinct()
+    forms = names.select("nombre").distinct().withColumn("forma", name_normal_form(F.col("nombre")))
+    forms = forms.groupBy("forma").agg(F.min("nombre").alias("_por_forma"), F.count("*").alias("n")).where("n = 1")
+    spelt = raw.select("ciudad").where(F.col("ciudad").isNotNull()).distinct().join(names, F.col("ciudad") == F.col("nombre"), "left_anti")
+    spelt = spelt.withColumn("forma", name_normal_form(F.col("ciudad"))).join(forms, "forma").select("ciudad", "_por_forma")
+    places = names.groupBy(F.col("latitud").alias("_lat"), F.col("longitud").alias("_lon")).agg(
+        F.min("nombre").alias("_por_lugar"), F.count_distinct("nombre").alias("n")
+    ).where("n = 1").drop("n")
+    # Stored, so that Spark knows their size and shuffles the readings only if these tables are large.
+    spelt, places = stage(spelt, "city-spellings")[0], stage(places, "city-places")[0]
+    here = F.col("ciudad").isNull() & (F.col("latitud") == F.col("_lat")) & (F.col("longitud") == F.col("_lon"))
+    repaired = F.coalesce("_por_forma", "ciudad", "_por_lugar").alias("ciudad")
+    return raw.join(spelt, "ciudad", "left").join(places, here, "left").select(*[repaired if c == "ciudad" else c for c in raw.columns])
+
+
 def _filled(c: str, fill: str = "0.0") -> str:
     return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, {fill})"
 

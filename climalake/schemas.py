@@ -154,6 +154,12 @@ DAILY_SUMMARY = _struct(
 QUARANTINE = _struct(
     [("respuesta_id", L), ("nombre", S), ("status", I), ("fetched_at", S), ("mensaje", S)]
 )
+COMPLETENESS = _struct(
+    [("city", S), ("fecha", S), ("filas_crudas", L), ("horas_distintas", L), ("horas_faltantes", L), ("filas_superadas", L)]
+)
+METADATA_QUARANTINE = _struct(
+    [("respuesta_id", L), ("nombre", S), ("status", I), ("fetched_at", S), ("motivo", S), ("mensaje", S)]
+)
 
 
 def same_columns(a: T.StructType, b: T.StructType) -> bool:

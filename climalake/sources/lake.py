@@ -5,17 +5,24 @@ cluster with the Delta Lake connector can pass ``fmt="delta"``.  Reads always
 declare the schema, so ``fecha=2024-07-01/hora=07`` keeps both partition keys
 as text.
 
-A replaced or upserted Parquet table is a list of folders in the small file
-``_current``.  A write adds new folders beside the old ones and then swaps that
-file in one step, so readers see the old rows or the new ones, and a write that
-fails changes nothing.
+A plain Parquet table is all that its folder holds.  A table that was replaced,
+upserted, compacted or appended to in named batches is a list of folders: each
+such write adds a ``version=...`` folder and then a list ``_current-<number>``
+one higher than the last.  Readers take the highest, so they see the old rows or
+the new ones, and a write that fails changes nothing.  Of two writers at once the
+second finds its number taken and fails.  Read such tables with ``read_table``:
+other tools see the files of all versions.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +30,23 @@ from pyspark.sql import types as T
 from climalake import schemas
 from climalake.session import scratch_path
 
-CURRENT = "_current"
+CURRENT = "_current-"
 VERSION = "version"
+# Marks the lines of a list that name batches rather than folders.
+BATCH = "batch "
+
+
+@dataclass(frozen=True)
+class Listing:
+    """What a listed table consists of: folders relative to it, and the named batches it has taken in."""
+
+    number: int
+    folders: tuple[str, ...]
+    batches: frozenset[str]
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another write changed the table in the meantime."""
 
 
 class SchemaMismatch(ValueError):
@@ -58,7 +80,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """A table exists when its folder holds at least one data file, a list of folders or a commit log."""
     if not path_exists(spark, path):
         return False
-    if path_exists(spark, f"{path}/{CURRENT}") or path_exists(spark, f"{path}/_delta_log"):
+    if listing(spark, path) or path_exists(spark, f"{path}/_delta_log"):
         return True
     fs, hpath = _fs_path(spark, path)
     it = fs.listFiles(hpath, True)
@@ -68,51 +90,112 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def current_folders(spark: SparkSession, path: str) -> list[str] | None:
-    """Folders that make up a table, relative to it; None when the table is all of its own folder."""
-    fs, hpath = _fs_path(spark, f"{path}/{CURRENT}")
-    if not fs.exists(hpath):
+def _found(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Files and folders below a table that match a pattern, relative to the table."""
+    fs, glob = _fs_path(spark, f"{path}/{pattern}")
+    return ["/".join(str(x.getPath()).split("/")[-pattern.count("/") - 1 :]) for x in fs.globStatus(glob) or []]
+
+
+def listing(spark: SparkSession, path: str) -> Listing | None:
+    """The newest list of a table's folders; None when the table is all that its own folder holds."""
+    newest = max(_found(spark, path, f"{CURRENT}*"), default=None)
+    if newest is None:
         return None
-    stream = fs.open(hpath)
+    fs, file = _fs_path(spark, f"{path}/{newest}")
+    stream = fs.open(file)
     try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")[:-1]
+        lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")[:-1]
     finally:
         stream.close()
+    folders = tuple(x for x in lines if not x.startswith(BATCH))
+    return Listing(int(newest.removeprefix(CURRENT)), folders, frozenset(x.removeprefix(BATCH) for x in lines if x.startswith(BATCH)))
 
 
-def _switch(spark: SparkSession, path: str, folders: list[str]) -> None:
-    """Make the folders the table's content, in one step for readers."""
+def _switch(spark: SparkSession, path: str, before: Listing | None, folders: list[str], batch: str | None = None) -> None:
+    """Make the folders the table's content, in one step for readers, unless the table has changed since ``before``."""
+    number, batches = (before.number + 1, before.batches) if before else (1, frozenset())
+    lines = [*sorted(folders), *(f"{BATCH}{x}" for x in sorted(batches | ({batch} if batch else set())))]
     jvm = spark.sparkContext._jvm
-    fs, new = _fs_path(spark, f"{path}/{CURRENT}-{uuid.uuid4().hex}")
-    out = fs.create(new)
-    out.write("".join(f"{x}\n" for x in sorted(folders)).encode())
+    fs, draft = _fs_path(spark, f"{path}/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write("".join(f"{x}\n" for x in lines).encode())
     out.close()
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    # A rename that may not overwrite.
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
-    files.rename(fs.makeQualified(new), fs.makeQualified(_fs_path(spark, f"{path}/{CURRENT}")[1]), options)
-
-
-def _add_version(df: DataFrame, path: str, partition_by: str | None) -> list[str]:
-    """Write rows beside a table's current ones; returns the new folders, which no reader sees yet."""
-    spark, version = df.sparkSession, uuid.uuid4().hex
-    if partition_by:
-        df = df.hint("rebalance", partition_by)
-    keys = [partition_by, VERSION] if partition_by else [VERSION]
-    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(*keys).parquet(path)
-    fs, pattern = _fs_path(spark, f"{path}/{f'{partition_by}=*/' if partition_by else ''}{VERSION}={version}")
-    found = [str(x.getPath().toUri().getPath()) for x in fs.globStatus(pattern) or []]
-    return ["/".join(x.split("/")[-len(keys) :]) for x in found]
-
-
-def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType | None) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema or T.StructType())
-    reader = spark.read.option("basePath", path)
-    if schema:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())]))
-    # Paths are patterns to the reader; partition folders escape the characters that patterns use.
-    return reader.parquet(*(f"{path}/{x}" for x in folders)).drop(VERSION)
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(_fs_path(spark, f"{path}/{CURRENT}{number:08d}")[1]), options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise ConcurrentWrite(f"{path} was changed by another write") from error
+        raise
+
+
+def _listed(spark: SparkSession, path: str) -> Listing | None:
+    """The table's list; a plain table gets one of what it holds, so that readers don't see new versions too early."""
+    current = listing(spark, path)
+    if current is None and path_exists(spark, path):
+        held = [x for x in _found(spark, path, "*") if not x.startswith(("_", ".", f"{VERSION}="))]
+        _switch(spark, path, None, held)
+        return listing(spark, path)
+    return current
+
+
+def _add_version(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> list[str]:
+    """Write rows beside a table's current ones; returns the new folder, which no reader sees yet."""
+    folder = f"{VERSION}={uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{path}/{folder}")
+    # A partitioned write without rows leaves no data file, which readers can't take a schema from.
+    return [folder] if not partition_by or _found(df.sparkSession, path, f"{folder}/{partition_by[0]}=*") else []
+
+
+def partition_folders(spark: SparkSession, path: str, keys: tuple[str, ...]) -> dict[str, list[str]]:
+    """The folders of single partitions below each listed folder; of a plain table, below those of its first key."""
+    current = listing(spark, path)
+    listed = current.folders if current else _found(spark, path, f"{keys[0]}=*")
+    out = {}
+    for folder in listed:
+        rest = "".join(f"/{k}=*" for k in keys if f"/{k}=" not in f"/{folder}")
+        out[folder] = _found(spark, path, folder + rest) if rest else [folder]
+    return out
+
+
+def partition_value(folder: str, key: str) -> str:
+    return next(unquote(x.partition("=")[2]) for x in folder.split("/") if x.startswith(f"{key}="))
+
+
+def _without(folders: dict[str, list[str]], gone: Callable[[str], bool]) -> list[str]:
+    """The folders less some partitions; a listed folder that keeps all of its own stays one entry."""
+    out = set()
+    for listed, partitions in folders.items():
+        dropped = {x for x in partitions if gone(x)}
+        above = {x: [*accumulate(x.split("/"), "{}/{}".format)][listed.count("/") :] for x in partitions}
+        torn = {folder for x in dropped for folder in above[x]}
+        out |= {next(folder for folder in above[x] if folder not in torn) for x in partitions if x not in dropped}
+    return sorted(out)
+
+
+def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType | None, files: bool = False) -> DataFrame:
+    """Rows of some folders of a table, those of versions and those written before the table had any.
+
+    With ``files``, each row also has the name and size of its file.
+    """
+    out = None
+    for versions in (True, False):
+        paths = [f"{path}/{x}" for x in folders if x.startswith(f"{VERSION}=") == versions]
+        if paths:
+            reader = spark.read.option("basePath", path)
+            if schema:
+                reader = reader.schema(T.StructType([*schema.fields, *[T.StructField(VERSION, T.StringType())] * versions]))
+            # Paths are patterns to the reader; partition folders escape the characters that patterns use.
+            part = reader.parquet(*paths)
+            if files:
+                part = part.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
+            part = part.drop(VERSION)
+            out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], schema or T.StructType()) if out is None else out
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -124,8 +207,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         if path_exists(spark, f"{path}/_delta_log"):
             raise ValueError(f"{path} is a Delta table; read it with fmt='delta'")
-        folders = current_folders(spark, path)
-        df = spark.read.schema(schema).parquet(path) if folders is None else _read_folders(spark, path, folders, schema)
+        current = listing(spark, path)
+        df = _read_folders(spark, path, current.folders, schema) if current else spark.read.schema(schema).parquet(path)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -145,12 +228,13 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
         return None
     if fmt != "parquet":
         return spark.read.format(fmt).load(path).schema
-    folders = current_folders(spark, path)
+    current = listing(spark, path)
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
     previous = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        return (spark.read.parquet(path) if folders is None else _read_folders(spark, path, folders, None)).schema
+        # One folder has the columns of all.
+        return (_read_folders(spark, path, current.folders[:1], None) if current else spark.read.parquet(path)).schema
     finally:
         spark.conf.set(key, previous)
 
@@ -168,6 +252,7 @@ def append_partitioned(
     partition_by: tuple[str, ...] = ("fecha", "hora"),
     fmt: str = "parquet",
     expected: T.StructType | None = schemas.RAW_WEATHER,
+    batch: str | None = None,
 ) -> None:
     """Append a batch to a table partitioned by ``partition_by``, creating it if needed.
 
@@ -175,14 +260,23 @@ def append_partitioned(
     stored one; otherwise nothing is written.  Appending the same batch twice
     keeps both copies, as an append log does.  The rebalance hint lets adaptive
     execution split large partition keys over several files and merge small ones.
+
+    With a ``batch`` name, rows and name enter a Parquet table in one step, and a
+    batch that the table has taken in before adds nothing.
     """
     spark = df.sparkSession
     if expected is not None:
         _check_schema(df.schema, expected, "append")
         df = df.select(*expected.fieldNames())
     stored = stored_schema(spark, path, fmt)
-    if stored is not None:
+    if stored is not None and stored.fields:
         _check_schema(df.schema, stored, "append")
+    current = listing(spark, path) if fmt == "parquet" else None
+    if current or (batch and fmt == "parquet"):
+        current = current or _listed(spark, path)
+        if not (current and batch in current.batches):
+            _switch(spark, path, current, [*(current.folders if current else []), *_add_version(df, path, partition_by)], batch)
+        return
     (
         df.hint("rebalance", *partition_by)
         .write.format(fmt)
@@ -227,21 +321,43 @@ def overwrite_snapshot(
     return rows
 
 
-def overwrite_with_schema(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+def _keys(partition_by: str | Sequence[str] | None) -> tuple[str, ...]:
+    return (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
+
+
+def overwrite_with_schema(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | Sequence[str] | None = None
+) -> None:
     """Replace a table's rows and schema in one step.
 
     The old rows stay readable until the new ones are written, and stay for good
     if that fails, so a table may be rebuilt from its own rows.  Their files are
-    kept for readers that began before; a retention job may delete folders that
-    ``_current`` doesn't name.
+    kept for readers that began before; see ``superseded_folders``.
     """
+    spark, keys = df.sparkSession, _keys(partition_by)
     if fmt == "parquet":
-        _switch(df.sparkSession, path, _add_version(df, path, partition_by))
+        before = _listed(spark, path)
+        _switch(spark, path, before, _add_version(df, path, keys))
         return
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.option("overwriteSchema", "true").save(path)
+    (writer.partitionBy(*keys) if keys else writer).option("overwriteSchema", "true").save(path)
+
+
+def superseded_folders(spark: SparkSession, path: str, keys: tuple[str, ...] = ()) -> list[str]:
+    """Version folders, or single partitions of them, that the table no longer consists of.
+
+    Once no reader that began before the last write is left, a retention job may
+    delete them.  This library deletes no table data itself.
+    """
+    current = listing(spark, path)
+    if current is None:
+        return []
+    held = {x for x in current.folders if x.startswith(f"{VERSION}=")}
+    versions = _found(spark, path, f"{VERSION}=*")
+    whole = [v for v in versions if not any(x == v or x.startswith(f"{v}/") for x in held)]
+    partly = {x.split("/")[0] for x in held if "/" in x}
+    inside = [p for v in partly for p in _found(spark, path, "/".join([v, *(f"{k}=*" for k in keys)])) if keys]
+    return sorted(whole + [p for p in inside if not any(p == x or p.startswith(f"{x}/") for x in held)])
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -265,7 +381,7 @@ def upsert_by_key(
     path: str,
     keys: list[str],
     schema: T.StructType,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     replaced: DataFrame | None = None,
 ) -> None:
     """Replace every row of the keys in ``changes`` with the rows of ``changes``.
@@ -275,23 +391,68 @@ def upsert_by_key(
     names further keys whose rows are removed even though ``changes`` has none
     for them.  With ``partition_by`` only the partitions that either touches are
     read and written anew; the others keep their files, and a partition left
-    without rows goes.  The list of touched partitions, one per day, is small.
-    Readers see the table before or after the whole change.
+    without rows goes.  The list of touched partitions (values of the first
+    partition column, such as days) is small.  Readers see the table before or
+    after the whole change.
     """
-    spark = changes.sparkSession
+    spark, parts = changes.sparkSession, _keys(partition_by)
     changes = changes.select(*schema.fieldNames())
     if not table_exists(spark, path):
-        overwrite_with_schema(changes, path, partition_by=partition_by)
+        overwrite_with_schema(changes, path, partition_by=parts)
         return
-    key_cols = keys + ([partition_by] if partition_by and partition_by not in keys else [])
-    gone = changes.select(*key_cols)
+    gone = changes.select(*dict.fromkeys([*keys, *parts[:1]]))
     if replaced is not None:
-        gone = gone.unionByName(replaced.select(*key_cols))
+        gone = gone.unionByName(replaced.select(*gone.columns))
+    before = _listed(spark, path)
     scope, untouched = read_table(spark, path, schema), []
-    folders = current_folders(spark, path)
-    if partition_by and folders is not None:
-        touched = {r[0] for r in gone.select(partition_by).distinct().collect()}
-        scope = scope.where(F.col(partition_by).isin(list(touched)))
-        untouched = [x for x in folders if unquote(x.split("/")[0].partition("=")[2]) not in touched]
+    folders = partition_folders(spark, path, parts) if parts else {}
+    if parts and all(folders.values()):
+        touched = {r[0] for r in gone.select(parts[0]).distinct().collect()}
+        scope = scope.where(F.col(parts[0]).isin(list(touched)))
+        untouched = _without(folders, lambda x: partition_value(x, parts[0]) in touched)
     kept = scope.join(gone.select(*keys).distinct(), keys, "left_anti")
-    _switch(spark, path, untouched + _add_version(kept.unionByName(changes), path, partition_by))
+    _switch(spark, path, before, untouched + _add_version(kept.unionByName(changes), path, parts))
+
+
+def compact_partitions(
+    spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_WEATHER,
+    partition_by: tuple[str, ...] = ("fecha", "hora"), target_bytes: int = 128 * 2**20,
+) -> DataFrame:
+    """Merge the data files of every partition that has more than its size needs.
+
+    Returns the partitions with their files before (``archivos_antes``).  File
+    counts and sizes come from the files' footers; only partitions to merge are
+    read, and the others keep their files.  All merged partitions change in one
+    step for readers.  A partition over ``target_bytes`` is spread over several
+    files by a hash of the whole row.
+    """
+    before = _listed(spark, path)
+    found, _ = stage(partition_files(spark, path, schema, partition_by), "partition-files")
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
+    merge = found.withColumn("_files", needed).where(F.col("archivos") > F.col("_files")).select(*partition_by, "_files")
+    small = {tuple(r)[:-1] for r in merge.collect()}
+    if small:
+        folders = partition_folders(spark, path, partition_by)
+
+        def merged(folder: str) -> bool:
+            return tuple(partition_value(folder, k) for k in partition_by) in small
+
+        rows = _read_folders(spark, path, [x for held in folders.values() for x in held if merged(x)], schema)
+        file = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("_files"))
+        rows = rows.join(merge, list(partition_by)).repartition(*partition_by, file).drop("_files")
+        folder = f"{VERSION}={uuid.uuid4().hex}"
+        rows.select(*schema.fieldNames()).write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+        _switch(spark, path, before, [*_without(folders, merged), folder])
+    return found.withColumnRenamed("archivos", "archivos_antes").drop("bytes", "filas")
+
+
+def partition_files(
+    spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_WEATHER, partition_by: tuple[str, ...] = ("fecha", "hora"),
+) -> DataFrame:
+    """Rows (``filas``), data files (``archivos``) and their ``bytes`` of every partition, from the files' footers."""
+    current = listing(spark, path)
+    rows = _read_folders(spark, path, current.folders if current else _found(spark, path, f"{partition_by[0]}=*"), schema, files=True)
+    files = rows.groupBy(*partition_by, "_file").agg(F.count("*").alias("filas"), F.first("_bytes").alias("bytes"))
+    return files.groupBy(*partition_by).agg(
+        F.sum("filas").alias("filas"), F.count("*").alias("archivos"), F.sum("bytes").alias("bytes")
+    )

@@ -107,3 +107,29 @@ def backfill_requests(
         "fecha",
         forecast_url(F.col("latitud"), F.col("longitud"), F.col("fecha"), F.col("fecha"), base_url).alias("url"),
     )
+
+
+def failed_requests(forecasts: DataFrame, searches: DataFrame) -> DataFrame:
+    """Requests to both services that never got a usable answer, with their last attempt.
+
+    Takes validated responses, each id once.  A forecast fails if it isn't valid;
+    a search only if the service refused it or its answer isn't JSON, as a city
+    that the geocoder doesn't know needs no second search.
+    """
+
+    def unanswered(responses: DataFrame, flow: str, failed: Column, *where: Column) -> DataFrame:
+        attempt = F.struct("fetched_at", "respuesta_id", "status", *where)
+        return (
+            responses.groupBy("nombre", "url")
+            .agg(F.bool_and(failed).alias("failed"), F.count("*").alias("intentos"), F.max(attempt).alias("last"))
+            .where("failed")
+            .select(
+                F.lit(flow).alias("flujo"), "nombre", "url", "last.latitud", "last.longitud", "intentos",
+                F.col("last.fetched_at").alias("ultimo_intento"), F.col("last.status").alias("ultimo_status"),
+            )
+        )
+
+    nowhere = [F.lit(None).cast("double").alias(c) for c in ("latitud", "longitud")]
+    return unanswered(forecasts, "clima", ~F.col("valido"), F.col("latitud"), F.col("longitud")).unionByName(
+        unanswered(searches, "ciudades", F.coalesce(F.col("motivo").isin("http", "json"), F.lit(False)), *nowhere)
+    )

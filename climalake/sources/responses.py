@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climalake import defaults as D
 from climalake import schemas
@@ -45,10 +46,28 @@ def _context(prefix: str) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the whole text is one JSON object, with nothing after it."""
-    parts = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
-    return F.coalesce((F.size(parts) == 1) & F.get(parts, 0).startswith("{"), F.lit(False))
+def with_json_object(responses: DataFrame, fields: T.StructType, column: str) -> DataFrame:
+    """Adds the body as a struct of ``fields``, null unless the whole text is one JSON object.
+
+    The parser stops at the end of a value and ignores what follows it.  So the
+    body becomes the first of two array elements; the second, its own digest, is
+    only found where the body ends with the object.
+    """
+    digest = F.md5("body")
+    text = F.concat(F.lit("["), F.col("body"), F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    element = T.StructType([*fields.fields, T.StructField("_digest", T.StringType())])
+    parts = F.col("_parts")
+    whole = (F.size(parts) == 2) & (F.get(parts, 1)["_digest"] == digest)
+    return (
+        responses.withColumn("_parts", F.from_json(text, T.ArrayType(element), STRICT))
+        .withColumn(column, F.when(whole, F.get(parts, 0))).drop("_parts")
+    )
+
+
+def is_json(body: str) -> Column:
+    """True when the text of a column is one JSON value of any kind, with nothing after it."""
+    parts = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), F.md5(body), F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == F.md5(body)), F.lit(False))
 
 
 def validate_forecast(responses: DataFrame) -> DataFrame:
@@ -59,10 +78,9 @@ def validate_forecast(responses: DataFrame) -> DataFrame:
     equal length, every time being ``YYYY-MM-DDTHH:MM`` text and every measure
     a number or null.  ``mensaje`` is null for valid responses.
     """
-    parsed = F.from_json(F.col("body"), schemas.FORECAST_BODY, STRICT)
-    is_object = is_json_object(F.col("body"))
-    df = responses.withColumn("hourly", F.when((F.col("status") == 200) & is_object, parsed["hourly"]))
-    h = F.col("hourly")
+    df = with_json_object(responses, schemas.FORECAST_BODY, "_body")
+    df = df.withColumn("hourly", F.when(F.col("status") == 200, F.col("_body.hourly")))
+    is_object, h = F.col("_body").isNotNull(), F.col("hourly")
     names = ["time"] + D.HOURLY_VARIABLES
     present = reduce(lambda a, b: a & b, [h[n].isNotNull() for n in names])
     n_time = F.size(h["time"])
@@ -82,7 +100,7 @@ def validate_forecast(responses: DataFrame) -> DataFrame:
         .when(~same_length, problem("los arreglos horarios tienen distinto largo"))
         .when(~times_ok, problem("hay horas nulas o mal formadas"))
     )
-    return df.withColumn("mensaje", mensaje).withColumn("valido", F.col("mensaje").isNull())
+    return df.withColumn("mensaje", mensaje).withColumn("valido", F.col("mensaje").isNull()).drop("_body")
 
 
 def response_report(validated: DataFrame) -> DataFrame:
@@ -92,7 +110,16 @@ def response_report(validated: DataFrame) -> DataFrame:
 
 def quarantine_rows(validated: DataFrame) -> DataFrame:
     """Rejected responses with their reason, in the quarantine table's columns."""
-    return validated.where(~F.col("valido")).select(*schemas.QUARANTINE.fieldNames())
+    return rejected_rows(validated, ~F.col("valido"))
+
+
+def rejected_rows(validated: DataFrame, rejected: Column, columns: T.StructType = schemas.QUARANTINE) -> DataFrame:
+    """The rejected responses in a quarantine table's columns.
+
+    They come out of an array that is null for the others, since a filter would
+    parse the bodies again.
+    """
+    return validated.select(F.inline(F.when(rejected, F.array(F.struct(*columns.fieldNames())))))
 
 
 def hourly_unnest(validated: DataFrame) -> DataFrame:
@@ -109,7 +136,8 @@ def hourly_unnest(validated: DataFrame) -> DataFrame:
         return F.struct(*fields)
 
     keep = [c for c in validated.columns if c not in ("hourly", "body", "mensaje", "valido")]
-    return validated.where(F.col("valido")).select(*keep, F.inline(F.transform(h["time"], element)))
+    # No filter on validity: it would parse the bodies again, and a null array has no rows.
+    return validated.select(*keep, F.inline(F.when(F.col("valido"), F.transform(h["time"], element))))
 
 
 def forecast_rows(validated: DataFrame) -> DataFrame:
@@ -154,26 +182,28 @@ GEO_FIELDS = [
 
 
 def validate_geocoding(responses: DataFrame) -> DataFrame:
-    """Add ``primero`` (first result), ``utilizable`` and ``mensaje`` to each response.
+    """Add ``primero`` (first result), ``utilizable``, ``motivo`` and ``mensaje`` to each response.
 
-    Usable means status 200, a body that parses as a JSON object, and a
-    non-empty ``results`` array.  Absent or empty results are not an error
-    (the city is skipped); non-200 and unparseable bodies get a message.
+    ``motivo`` says why a response gives no metadata: ``http`` for a status other
+    than 200, ``json`` for a body that isn't JSON as a whole, ``sin_resultados``
+    for one without a search result.  It is null for usable responses.
     """
     # Results are kept as JSON text first, so a mistyped field in one result
     # nulls that field only, not the whole array.
-    parsed = F.from_json(F.col("body"), schemas.GEOCODING_RESULTS_TEXT, STRICT)
-    ok = F.col("status") == 200
-    results = F.when(ok, parsed["results"])
-    is_object = is_json_object(F.col("body"))
+    df = with_json_object(responses, schemas.GEOCODING_RESULTS_TEXT, "_body")
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    first = F.when(ok, F.from_json(F.get("_body.results", F.lit(0)), schemas.GEOCODING_RESULT))
+    motivo = (
+        F.when(~ok, "http").when(F.col("primero").isNotNull(), None)
+        .when(F.col("_body").isNotNull() | is_json("body"), "sin_resultados").otherwise("json")
+    )
     context = _context(D.GEOCODING_ERROR_CONTEXT)
-    mensaje = F.when(~ok, http_error_message(context, F.col("status"), F.col("body"))).when(
-        ~is_object, F.concat(F.lit("Error en "), context, F.lit(": el cuerpo no es un objeto JSON"))
+    mensaje = F.when(F.col("motivo") == "http", http_error_message(context, F.col("status"), F.col("body"))).when(
+        F.col("motivo") == "sin_resultados", F.concat(F.lit(D.NO_METADATA), F.coalesce("nombre", F.lit("")))
     )
     return (
-        responses.withColumn("primero", F.from_json(F.get(results, 0), schemas.GEOCODING_RESULT))
-        .withColumn("mensaje", mensaje)
-        .withColumn("utilizable", F.coalesce(ok & is_object & F.col("primero").isNotNull(), F.lit(False)))
+        df.withColumn("primero", first).withColumn("motivo", motivo).drop("_body")
+        .withColumn("mensaje", mensaje).withColumn("utilizable", F.col("motivo").isNull())
     )
 
 
@@ -207,8 +237,8 @@ def metadata_snapshot(geocoding_responses: DataFrame) -> DataFrame:
 
 
 def geocoding_rejections(validated: DataFrame) -> DataFrame:
-    """Quarantine rows of geocoding responses that are non-200 or unparseable."""
-    return validated.where(F.col("mensaje").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
+    """Quarantine rows of geocoding responses that give no metadata, with the reason."""
+    return rejected_rows(validated, ~F.col("utilizable"), schemas.METADATA_QUARANTINE)
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------

@@ -117,7 +117,9 @@ def test_geocoding_first_match_newest_search_and_refusals(spark, scratch):
     assert [(r.ciudad_nombre, r.geo_id, r.poblacion, r.provincia) for r in snap] == [("Viedma", 9, None, "Río Negro")]
     v = {r.respuesta_id: r for r in validate_geocoding(geo_rows(spark, rows)).collect()}
     assert [v[i].utilizable for i in range(1, 6)] == [True, True, False, False, False]
-    assert v[3].mensaje is None and v[4].mensaje and v[5].mensaje.startswith("Error en geocoding/Jujuy: HTTP 429")
+    assert [v[i].motivo for i in range(1, 6)] == [None, None, "sin_resultados", "json", "http"]
+    assert [v[i].mensaje for i in (3, 4)] == ["No se encontraron metadatos para Mendoza", None]
+    assert v[5].mensaje == "Error en geocoding/Jujuy: HTTP 429 - slow down"
 
     path = f"{scratch}/meta"
     rep = refresh_metadata(spark, geo_rows(spark, rows), path, f"{scratch}/q")

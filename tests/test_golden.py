@@ -136,6 +136,6 @@ def test_renames_are_simultaneous(spark):
 def test_processed_table_can_be_laid_out_by_day(spark, raw, metadata, scratch):
     run = run_process(spark, raw, metadata, f"{scratch}/h", f"{scratch}/s", partition_by="fecha")
     assert run.hourly.count() == 9
-    assert sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/h").iterdir() if p.name.startswith("fecha=")) == [
+    assert sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/h").glob("version=*/fecha=*")) == [
         "fecha=2024-07-01", "fecha=2024-07-02"
     ]
