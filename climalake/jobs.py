@@ -18,7 +18,7 @@ from climalake.plans import refresh as refresh_plan
 from climalake.plans.process import ProcessRun, process_hourly, run_process
 from climalake.session import scratch_path
 from climalake.sources import fetch as fetch_stage
-from climalake.sources import lake, responses
+from climalake.sources import fields, lake, responses
 from climalake.sources import requests as request_build
 from climalake.sources.lake import read_table
 
@@ -394,6 +394,50 @@ def forecast_correction_model(spark: SparkSession, source_dir: str, train_until:
     return forecasts.forecast_correction(table(spark, source_dir, "clima_horario"), train_until)
 
 
+def summary_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather by city, province, country and overall, per day, month and year."""
+    return summaries.summary_rollup(latest_rows(spark, source_dir), table(spark, source_dir, "ciudades_metadata"))
+
+
+def daily_temperature_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a temperature sketch per city and day; returns each month's quantiles, answered from the stored sketches."""
+    path = f"{scratch_path(spark, 'processed')}/resumen_temperatura"
+    lake.upsert_by_key(
+        stats.daily_temperature_sketches(latest_rows(spark, source_dir)), path, ["city", "fecha"],
+        schemas.TEMPERATURE_SKETCHES, partition_by="fecha",
+    )
+    sketches = lake.read_table(spark, path, schemas.TEMPERATURE_SKETCHES)
+    month = stats.F.substring("fecha", 1, 7).alias("mes")
+    return stats.sketched_quantiles(sketches, month, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+
+
+def temperature_change_points(
+    spark: SparkSession, source_dir: str, penalizacion: float = 300.0, minimo: int = 10
+) -> DataFrame:
+    """Days on which a city's daily mean temperature moved to a new lasting level."""
+    return stats.temperature_change_points(latest_rows(spark, source_dir), penalizacion, minimo)
+
+
+def metadata_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each city's metadata, from the snapshot and then all landed searches; returns the history table."""
+    root = scratch_path(spark, "raw")
+    paths = f"{root}/_observaciones", f"{root}/ciudades_historia"
+    metadata.refresh_metadata_history(spark, table(spark, source_dir, "ciudades_metadata"), *paths)
+    landed = responses.distinct_responses(table(spark, source_dir, "respuestas_geo"))
+    return metadata.refresh_metadata_history(spark, responses.geocode_first_match(responses.validate_geocoding(landed)), *paths)
+
+
+def metadata_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest readings with the city metadata that held when each was extracted."""
+    return enrich.metadata_as_of(latest_rows(spark, source_dir), metadata_history_job(spark, source_dir))
+
+
+def response_schema_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of both services' responses that appear, vanish or change type from one day to the next."""
+    forecasts_, searches = table(spark, source_dir, "respuestas_clima"), table(spark, source_dir, "respuestas_geo")
+    return fields.field_changes(forecasts_, "clima").unionByName(fields.field_changes(searches, "ciudades"))
+
+
 # --- refresh runs ----------------------------------------------------------------
 
 

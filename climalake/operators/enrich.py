@@ -40,3 +40,18 @@ def enrich_locations(facts: DataFrame, metadata: DataFrame, fields: list[str] |
     fields = METADATA_FIELDS if fields is None else fields
     dim = metadata.select(F.col("ciudad_nombre").alias("_join_city"), *fields)
     return facts.join(dim, facts["city"] == dim["_join_city"], "left").drop("_join_city")
+
+
+def metadata_as_of(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each reading with the city metadata that held when the reading was extracted.
+
+    ``history`` has the versions of each name with the time they held, which never
+    overlap, so no reading is multiplied.  A reading from before a city's first
+    version gets nulls rather than a later version.
+    """
+    version = history.select(F.col("ciudad_nombre").alias("_city"), F.col("desde").alias("metadata_desde"), "hasta", "geo_id", *METADATA_FIELDS)
+    clock = F.col("fecha_extraccion")
+    held = (F.col("metadata_desde") <= clock) & (F.col("hasta").isNull() | (clock < F.col("hasta")))
+    return readings.select("city", "time_utc", "temperatura_c", "fecha_extraccion").join(
+        version, (F.col("city") == F.col("_city")) & held, "left"
+    ).drop("_city", "hasta")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climalake import schemas
+from climalake.sources import lake
 
 COMPARED = [c for c in schemas.METADATA_COLUMNS if c not in ("ciudad_nombre", "fecha_extraccion")]
 
@@ -55,3 +58,48 @@ def stale_cities(cities: DataFrame, raw: DataFrame, referencia: str, dias: int)
     return joined.where(stale).select(
         "ciudad_id", "nombre", "ultima_fecha", F.datediff(ref, F.to_date("ultima_fecha")).cast("int").alias("dias_sin_datos")
     )
+
+
+def metadata_observations(*sources: DataFrame) -> DataFrame:
+    """What was seen of each city at each clock, one row per name and clock.
+
+    Sources are metadata tables and first matches of geocoding responses.  Of
+    several observations with the same clock the one with the greatest attributes
+    counts, in column order with nulls least, so adding a source again changes
+    nothing.
+    """
+    seen = reduce(DataFrame.unionByName, (s.select(*schemas.METADATA_COLUMNS) for s in sources))
+    kept = seen.groupBy("ciudad_nombre", "fecha_extraccion").agg(F.max(F.struct(*COMPARED)).alias("atributos"))
+    return kept.select("ciudad_nombre", "atributos.*", "fecha_extraccion")
+
+
+def metadata_versions(observations: DataFrame) -> DataFrame:
+    """Every version of a city's metadata with the time it held.
+
+    A version is a run of observations with equal attributes.  It holds from its
+    first clock (``desde``) until that of the next version (``hasta``, null for the
+    last).  A name has few observations, one per refresh.
+    """
+    clock = Window.partitionBy("ciudad_nombre").orderBy("fecha_extraccion")
+    seen = observations.select("ciudad_nombre", "fecha_extraccion", F.struct(*COMPARED).alias("atributos"))
+    changed = ~F.col("atributos").eqNullSafe(F.lag("atributos").over(clock))
+    runs = seen.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(clock))
+    versions = runs.groupBy("ciudad_nombre", "version").agg(
+        F.first("atributos").alias("atributos"), F.min("fecha_extraccion").alias("desde"), F.count("*").alias("observaciones")
+    )
+    after = F.lead("desde").over(Window.partitionBy("ciudad_nombre").orderBy("desde"))
+    return versions.select("ciudad_nombre", "atributos.*", "desde", after.alias("hasta"), "observaciones")
+
+
+def refresh_metadata_history(spark: SparkSession, seen: DataFrame, observations_path: str, history_path: str) -> DataFrame:
+    """Add observations to the stored ones and rebuild the history table from them; returns the history.
+
+    Observations stored before stay, so a refresh gives the same history as a
+    rebuild from all sources, and a repeated one changes nothing.
+    """
+    known = metadata_observations(seen)
+    if lake.table_exists(spark, observations_path):
+        known = metadata_observations(lake.read_metadata(spark, observations_path), known)
+    lake.overwrite_with_schema(known, observations_path)
+    lake.overwrite_with_schema(metadata_versions(lake.read_metadata(spark, observations_path)), history_path)
+    return lake.read_table(spark, history_path, schemas.METADATA_HISTORY)

@@ -223,3 +223,40 @@ FROM ({DAILY_SUMMARY_SQL}) ORDER BY city, fecha
 REFRESHED_HOURLY_SQL = processed_hourly_sql(
     latest_hourly_sql(f"(SELECT * FROM clima_horario UNION ALL SELECT * FROM ({FORECAST_ROWS_SQL}))")
 )
+
+
+def summary_rollup(latest: DataFrame, metadata: DataFrame, alert_kmh: float = D.WIND_ALERT_KMH) -> DataFrame:
+    """Weather by city, province, country and overall, per day, month and year, in one table.
+
+    The hours are first reduced to a row per city and day, so all twelve kinds of
+    group are built from that small table.  A city with k metadata rows counts k
+    times, one without any under a missing country and province.
+    """
+    places = metadata.select(F.col("ciudad_nombre").alias("_city"), "pais", "provincia")
+    per_day = latest.groupBy("city", "fecha").agg(
+        F.count("*").alias("horas"), F.min("temperatura_c").alias("tmin"), F.max("temperatura_c").alias("tmax"),
+        F.sum(F.col("temperatura_c").cast(EXACT_SUM_TYPE)).alias("tsum"),
+        F.sum(F.col("precipitacion_mm").cast(EXACT_SUM_TYPE)).alias("psum"),
+        F.count_if(F.col("viento_kmh") > alert_kmh).alias("alertas"),
+    ).join(places, F.col("city") == F.col("_city"), "left")
+    periods = F.array(*(
+        F.struct(F.lit(unit).alias("unidad"), F.substring("fecha", 1, n).alias("periodo"))
+        for unit, n in (("dia", 10), ("mes", 7), ("anio", 4))
+    ))
+    keys = ["unidad", "periodo", "pais", "provincia", "city"]
+    level = F.grouping_id(*keys)
+    return (
+        per_day.select("*", F.inline(periods))
+        .groupingSets([keys, keys[:4], keys[:3], keys[:2]], *keys)
+        .agg(
+            F.when(level == 0, "ciudad").when(level == 1, "provincia").when(level == 3, "pais").otherwise("total").alias("nivel"),
+            F.count_distinct("city").alias("ciudades"), F.sum("horas").alias("horas"),
+            F.min("tmin").alias("temp_min_c"), F.max("tmax").alias("temp_max_c"),
+            (F.sum("tsum").cast("double") / F.sum("horas")).alias("temp_promedio_c"),
+            F.sum("psum").cast("double").alias("precipitacion_total"), F.sum("alertas").alias("horas_con_alerta"),
+        )
+        .select(
+            "nivel", *keys, "ciudades", "horas", "temp_min_c", "temp_max_c", "temp_promedio_c", "precipitacion_total",
+            "horas_con_alerta",
+        )
+    )

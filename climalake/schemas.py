@@ -154,6 +154,15 @@ DAILY_SUMMARY = _struct(
 QUARANTINE = _struct(
     [("respuesta_id", L), ("nombre", S), ("status", I), ("fetched_at", S), ("mensaje", S)]
 )
+METADATA_HISTORY = T.StructType(
+    [f for f in METADATA.fields if f.name != "fecha_extraccion"]
+    + _struct([("desde", S), ("hasta", S), ("observaciones", L)]).fields
+)
+TEMPERATURE_SKETCHES = T.StructType(
+    [*_struct([("city", S), ("fecha", S), ("filas", L)]).fields, T.StructField("resumen", T.BinaryType())]
+)
+SPELLS = _struct([("city", S), ("desde", S), ("hasta", S)])
+SILENCES = _struct([("city", S), ("ultima_senal", S), ("reanudacion", S)])
 COMPLETENESS = _struct(
     [("city", S), ("fecha", S), ("filas_crudas", L), ("horas_distintas", L), ("horas_faltantes", L), ("filas_superadas", L)]
 )
