@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalake.llm.tables import read, staged
+from climalake.llm.tables import commonest, read, staged
 from climalake.llm.words import mix, word_endings, word_hashes
 
 # Stands for the end of a text; no word has this hash but by chance.
@@ -17,6 +17,8 @@ END = np.uint64(0)
 WORD_UNITS, ENDING_UNITS = 384, 128
 UNITS = WORD_UNITS + ENDING_UNITS
 DIMENSIONS, NOISE, BATCH, RATE = 24, 64, 8192, 0.05
+# Pairs of pieces whose sums are worked out together.
+PAIRS = 65_536
 # So many words within the units have vectors of their own, times the square root of the training tokens.
 WORDS_BY_ROOT = 2
 # Counts of at least this many words travel to the workers, those of the others are joined.
@@ -70,10 +72,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         size[u], kinds[u] = total, distinct
     whole = int(size.sum()), int(kinds.sum())
     within = int(WORDS_BY_ROOT * whole[0] ** 0.5)
-    top = counts.orderBy(F.desc("n"), "token").limit(max(COUNTED_WORDS, WORD_UNITS + within)).toPandas()
+    top = commonest(counts, max(COUNTED_WORDS, WORD_UNITS + within))
     token, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     unit = top["unit"].to_numpy(np.int64)
-    ranked = np.concatenate([np.flatnonzero(token == END), np.flatnonzero(token != END)])
+    ranked = np.lexsort((token, -n, token != END))
     first, more = ranked[:WORD_UNITS], ranked[WORD_UNITS : WORD_UNITS + within]
     np.subtract.at(size, unit[first], n[first])
     np.subtract.at(kinds, unit[first], 1)
@@ -128,30 +130,48 @@ def _added(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ordered[first], np.add.reduceat(values[order], first)
 
 
+def _learn(model: dict[str, np.ndarray], gained: dict[str, np.ndarray], name: str, rows, gradient: np.ndarray) -> None:
+    """One Adagrad step of some rows of a table."""
+    gained[name][rows] += gradient**2
+    model[name][rows] -= RATE * gradient / np.sqrt(gained[name][rows] + 1e-8)
+
+
 def contrast(
-    model: dict[str, np.ndarray], gained: dict[str, np.ndarray], unigram: np.ndarray, among: slice, at: np.ndarray, rng
-) -> None:
-    """One step: tell the true next units, or pieces within units, from noise drawn from their unigram shares."""
-    near, far, target = at
-    seen_near, seen_far = model["seen"][near], model["seen"][far]
-    context = seen_near @ model["near"] + seen_far @ model["far"]
+    model: dict[str, np.ndarray], gained: dict[str, np.ndarray], unigram: np.ndarray, among: slice,
+    context: np.ndarray, target: np.ndarray, rng,
+) -> np.ndarray:
+    """Tell the true next units, or pieces within units, from noise drawn from their unigram shares.
+
+    Returns the gradient of the contexts.
+    """
     noise = among.start + rng.choice(among.stop - among.start, NOISE, p=unigram[among])
-    odds = np.log(NOISE * unigram).astype(np.float32)
-    vectors, others = model["next"][target], model["next"][noise]
-    true = -1 / (1 + np.exp((context * vectors).sum(1) + model["bias"][target] - odds[target]))
-    false = 1 / (1 + np.exp(-(context @ others.T + model["bias"][noise] - odds[noise])))
+    odds = np.log(NOISE * unigram[np.append(target, noise)]).astype(np.float32)
+    vectors, others, n = model["next"][target], model["next"][noise], np.float32(len(target))
+    true = -1 / (1 + np.exp((context * vectors).sum(1) + model["bias"][target] - odds[: len(target)])) / n
+    false = 1 / (1 + np.exp(-(context @ others.T + model["bias"][noise] - odds[len(target) :]))) / n
     pull = true[:, None] * vectors + false @ others
     ahead = np.concatenate([true[:, None] * context, false.T @ context]), np.concatenate([true, false.sum(0)])
     rows, ahead = _added(np.concatenate([target, noise]), np.column_stack(ahead))
+    _learn(model, gained, "next", rows, ahead[:, :-1])
+    _learn(model, gained, "bias", rows, ahead[:, -1])
+    return pull
+
+
+def learn_from(
+    model: dict[str, np.ndarray], gained: dict[str, np.ndarray], unigram: np.ndarray, rest: np.ndarray, at: np.ndarray, rng
+) -> None:
+    """One step on some positions: the next unit of each, and the piece within it where it has several."""
+    near, far, piece = at
+    seen_near, seen_far = model["seen"][near], model["seen"][far]
+    context = seen_near @ model["near"] + seen_far @ model["far"]
+    pull = contrast(model, gained, unigram, slice(0, UNITS), context, unit_of(piece, rest), rng)
+    within = np.flatnonzero(piece >= UNITS)
+    if len(within):
+        pull[within] += contrast(model, gained, unigram, slice(UNITS, len(unigram)), context[within], piece[within], rng)
     behind = _added(np.concatenate([near, far]), np.concatenate([pull @ model["near"].T, pull @ model["far"].T]))
-    every = slice(None)
-    for k, rows, gradient in (
-        ("next", rows, ahead[:, :-1]), ("bias", rows, ahead[:, -1]), ("seen", *behind),
-        ("near", every, seen_near.T @ pull), ("far", every, seen_far.T @ pull),
-    ):
-        gradient = gradient / np.float32(len(target))
-        gained[k][rows] += gradient**2
-        model[k][rows] -= RATE * gradient / np.sqrt(gained[k][rows] + 1e-8)
+    _learn(model, gained, "seen", *behind)
+    _learn(model, gained, "near", slice(None), seen_near.T @ pull)
+    _learn(model, gained, "far", slice(None), seen_far.T @ pull)
 
 
 def train(encoded: DataFrame, unigram: np.ndarray, rest: np.ndarray) -> dict[str, np.ndarray]:
@@ -170,10 +190,7 @@ def train(encoded: DataFrame, unigram: np.ndarray, rest: np.ndarray) -> dict[str
             if len(batch):
                 at = _positions(batch["pieces"])
                 for chosen in np.array_split(rng.permutation(at.shape[1]), max(1, at.shape[1] // BATCH)):
-                    near, far, piece = part = at[:, chosen]
-                    contrast(model, gained, unigram, slice(0, UNITS), np.stack([near, far, unit_of(piece, rest)]), rng)
-                    if (within := piece >= UNITS).any():
-                        contrast(model, gained, unigram, slice(UNITS, len(unigram)), part[:, within], rng)
+                    learn_from(model, gained, unigram, rest, at[:, chosen], rng)
                 n += at.shape[1]
         if n:
             flat = np.concatenate([model[k].ravel() for k in names])
@@ -198,12 +215,27 @@ def train(encoded: DataFrame, unigram: np.ndarray, rest: np.ndarray) -> dict[str
     return model
 
 
+def _unit_norms(model: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum that makes the next unit's probabilities after each pair of pieces add up to one.
+
+    The exponential of a score is a factor of the near piece times one of the far
+    piece, so both are worked out once for every piece and not for every pair.
+    """
+    out, vectors = np.empty(len(near), np.float32), model["next"][:UNITS].T
+    for i in range(0, len(near), PAIRS):
+        (some, a), (others, b) = (np.unique(x[i : i + PAIRS], return_inverse=True) for x in (near, far))
+        before = np.exp(model["seen"][some] @ model["near"] @ vectors + model["bias"][:UNITS])
+        behind = np.exp(model["seen"][others] @ model["far"] @ vectors)
+        for j in range(0, len(a), BATCH):
+            out[i + j : i + j + BATCH] = np.einsum("ij,ij->i", before[a[j : j + BATCH]], behind[b[j : j + BATCH]])
+    return np.log(out)
+
+
 def _log_share(model: dict[str, np.ndarray], among: slice, context: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log-probability of each target among some rows of the model."""
     out, vectors, bias = np.empty(len(target)), model["next"][among].T, model["bias"][among]
     for i in range(0, len(target), BATCH):
         scores = context[i : i + BATCH] @ vectors + bias
-        scores -= scores.max(1, keepdims=True)
         true = scores[np.arange(len(scores)), target[i : i + BATCH] - among.start]
         out[i : i + BATCH] = true - np.log(np.exp(scores, out=scores).sum(1))
     return out
@@ -212,9 +244,12 @@ def _log_share(model: dict[str, np.ndarray], among: slice, context: np.ndarray,
 def log_probabilities(model: dict[str, np.ndarray], rest: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Natural log-probability of each piece after two others: that of its unit, and within the unit its own."""
     near, far, piece = at
-    context = (model["seen"] @ model["near"])[near] + (model["seen"] @ model["far"])[far]
+    pairs, pair = np.unique(near * len(model["bias"]) + far, return_inverse=True)
+    near, far = np.divmod(pairs, len(model["bias"]))
+    context = (model["seen"][near] @ model["near"] + model["seen"][far] @ model["far"])[pair]
     unit = unit_of(piece, rest)
-    out = _log_share(model, slice(0, UNITS), context, unit)
+    out = np.einsum("ij,ij->i", context, model["next"][unit]) + model["bias"][unit] - _unit_norms(model, near, far)[pair]
+    out = out.astype(np.float64)
     order = np.argsort(unit, kind="stable")
     edges = np.searchsorted(unit[order], np.arange(WORD_UNITS, UNITS + 1))
     for begin, end, lo, hi in zip(edges, edges[1:], rest, [*rest[1:], len(model["bias"])]):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from climalake.llm.bloom import column_test, filter_of
 from climalake.llm.components import components
-from climalake.llm.tables import read, settled, staged
+from climalake.llm.tables import commonest, read, settled, staged
 from climalake.llm.words import windows, word_hashes
 
 WIDTH, PERCENT = 3, 90
@@ -55,7 +55,7 @@ def token_order(documents: DataFrame, width: int) -> dict[str, tuple[np.ndarray,
     )
     order = {}
     for kind, most in (("word", RANKED_WORDS), ("shingle", RANKED_SHINGLES)):
-        top = counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "token").limit(most).toPandas()
+        top = commonest(counts.where(F.col("kind") == kind).drop("kind"), most)
         token, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64)
         rank = np.argsort(token)
         order[kind] = token[rank], (np.log2(n) if kind == "word" else 1000 + n)[rank]
@@ -175,8 +175,12 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     # Prefixes are the bulk of it and needed only here, so they aren't stored again.
     nodes = staged(sets.drop("prefix"), "nodes")
     tokens = sets.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
-    hubs = tokens.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.count("*").alias("c"))
-    shared = staged(tokens.join(hubs.where("c > 1"), "token").drop("c"), "shared-tokens")
+    hubs = tokens.groupBy("token").agg(
+        F.min(F.struct("at", "node", "n")).alias("hub"), F.count("*").alias("c"), F.sum(F.col("node").cast("decimal(38,0)")).alias("all"),
+    )
+    # A shared passage gives many tokens with the same nodes; the first in order stands for all.
+    hubs = hubs.where("c > 1").groupBy("c", "all").agg(F.min(F.struct("hub", "token")).alias("first")).select("first.*")
+    shared = staged(tokens.join(hubs, "token"), "shared-tokens")
 
     # Of the first token two sets have in common, what follows it bounds their overlap.
     def may_link(x: str, y: str) -> Column:

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 from contextvars import ContextVar
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climalake.session import scratch_path
 from climalake.sources.lake import remove_own_folder
@@ -57,3 +59,18 @@ def settled(compute: Callable[[], DataFrame], label: str) -> DataFrame:
         _passing.set(outer)
         for path in passing:
             remove_own_folder(SparkSession.active(), path)
+
+
+def commonest(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The rows with the greatest ``n``, as many as fit into ``most``.
+
+    Spark first counts the rows by size of ``n``, in steps of five percent.  Only
+    the steps that fit as a whole are sent to the driver.
+    """
+    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.05)))
+    bound, held = None, 0
+    for height, rows in sorted(((r[0], r[1]) for r in counts.groupBy(step).count().collect()), reverse=True):
+        if held + rows > most:
+            break
+        bound, held = height, held + rows
+    return counts.where(step >= bound if bound is not None else F.lit(False)).toArrow().to_pandas()
