@@ -108,6 +108,12 @@ def _similar(n: Column, m: Column, overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n + m - overlap)
 
 
+def _close(x: str, y: str, percent: int) -> Column:
+    """False if the bucket counts of two sets differ by more than those of similar sets can."""
+    apart = F.expr(f"aggregate(zip_with({x.format('buckets')}, {y.format('buckets')}, (p, q) -> abs(int(p) - int(q))), 0, (n, d) -> n + d)")
+    return (100 + percent) * apart <= (100 - percent) * (F.col(x.format("n")) + F.col(y.format("n")))
+
+
 def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate pairs ``a``, ``b`` whose sets are similar.
 
@@ -122,9 +128,7 @@ def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int,
         return pd.Series([np.unique(windows(word_hashes(t), width)).view(np.int64) for t in texts])
 
     x, y = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("buckets").alias(f"buckets_{end}")) for end in ("a", "b"))
-    apart = F.expr("aggregate(zip_with(buckets_a, buckets_b, (p, q) -> abs(int(p) - int(q))), 0, (n, d) -> n + d)")
-    close = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    pairs = staged(pairs.join(x, "a").join(y, "b").where(close).select("a", "b"), "pairs")
+    pairs = staged(pairs.join(x, "a").join(y, "b").where(_close("{}_a", "{}_b", percent)).select("a", "b"), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = staged(nodes.select("node", "text_key").join(ends, "node"), "wanted")
     may_be = column_test(filter_of(wanted, "text_key"))
@@ -195,12 +199,13 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     of_hub = label.select(F.col("node").alias("hub_node"), F.col("label").alias("theirs"))
     placed = staged(
         shared.withColumn("hub_node", F.col("hub.node")).join(own, "node", "left").join(of_hub, "hub_node", "left")
-        .select("token", "node", "n", "at", "hub_node", F.coalesce("own", "node").alias("own"), F.coalesce("theirs", "hub_node").alias("theirs")),
+        .join(nodes.select("node", "buckets"), "node")
+        .select("token", "node", "n", "at", "buckets", "hub_node", F.coalesce("own", "node").alias("own"), F.coalesce("theirs", "hub_node").alias("theirs")),
         "placed-tokens",
     )
     apart = placed.where("own <> theirs").alias("x").join(
         placed.where("node <> hub_node").alias("y"),
-        F.expr("x.token = y.token and x.own <> y.own") & may_link("x", "y"),
+        F.expr("x.token = y.token and x.own <> y.own") & may_link("x", "y") & _close("x.{}", "y.{}", percent),
     )
     others = apart.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     label = components(stars.unionByName(linked(others, nodes, documents, width, percent)))
