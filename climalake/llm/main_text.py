@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from climalake.llm.labelled_pages import labelled_pages
 from climalake.llm.tables import read
 
-UNSEEN = frozenset("script style template noscript head title svg math iframe object".split())
+UNSEEN = frozenset("script style template noscript head title svg annotation iframe object".split())
 # What can stand in a page's head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong"
-    " sub sup time tt u var wbr".split()
+    " sub sup time tt u var wbr"
+    " math mfrac mi mn mo mover mrow mspace msqrt mstyle msub msubsup msup mtext munder semantics".split()
+)
+# None of these stands in a drawing, so each ends one that was left open.
+AFTER_SVG = frozenset(
+    "article aside blockquote body dd div dl dt footer h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split()
 )
 # An element of the first group ends an open one of the second, unless one of the third lies between.
 ENDS = {
@@ -84,6 +89,8 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
+        if tag in AFTER_SVG and self.tags["svg"] > 0:
+            self.end_open("svg", "")
         if tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -103,6 +110,10 @@ class Blocks(HTMLParser):
         self.tags[tag] += 1
         self.near.update(features)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...]>`` of any form is a comment, as in browsers; the parser's own method fails on unknown ones."""
+        return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()

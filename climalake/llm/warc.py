@@ -118,17 +118,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     The index maps each ``page_id`` to its bundle, frame and offset in the
     unpacked frame.  Of pages with equal html the one with the smallest id is
     archived whole, also when its row comes repeatedly; the others refer to it.
-    Null html is an empty page.  A repeated task writes bundles with new names;
+    Null html is an empty page; rows without an id are left out.  A repeated task writes bundles with new names;
     only bundles named in the stored index count.
     """
-    html = F.coalesce("html", F.lit(""))
+    pages, html = pages.where("page_id is not null"), F.coalesce("html", F.lit(""))
     ids = staged(pages.select("page_id", F.sha1(F.encode(html, "UTF-8")).alias("digest")), "digests")
     first = ids.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
     revisits = ids.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     repeated = pages.select("page_id", "url", "html", F.sha1(F.encode(html, "UTF-8")).alias("digest")).join(
         revisits, ["page_id", "digest"], "left"
     )
-    return staged(repeated.select("page_id", "url", "html", "first").mapInPandas(partial(_write, folder), INDEX), "index")
+    return staged(repeated.select("page_id", "url", "html", F.col("first").cast("string")).mapInPandas(partial(_write, folder), INDEX), "index")
 
 
 class BundleReader:
@@ -170,7 +170,8 @@ def _read(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             number = lambda urn: int(urn.strip("<>").rpartition(":")[2])
             rows.append((number(fields["WARC-Record-ID"]), int(http["Content-Length"]), digest, kind, target and number(target)))
         out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-        yield out.astype({"refers_to": "Int64"})
+        # Whole numbers from the start, since ids over 2**53 lose digits as fractions.
+        yield out.assign(refers_to=pd.array([row[-1] for row in rows], "Int64"))
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:

@@ -68,6 +68,30 @@ def test_head_ends_without_its_end_tag(field):
     assert [text for text, _, _ in Blocks("<head><title>T</title><noscript><p>off</p></noscript><meta>plain text").found] == ["plain text"]
 
 
+def test_broken_markup_loses_no_text():
+    # Markup made up for the test.
+    text = "This is the first sentence of the article, and it is long enough. Here is another one."
+    page = "<html><body><nav><ul><li><a href=x>Home</a></li></ul></nav><article>{}<p>%s</p></article></body></html>" % text
+
+    def blocks(html):
+        return [block[0] for block in Blocks(html).found]
+
+    for broken in ("<![foo[x]]>", "<![>", "<![if !IE]>", "<!>", "<svg><path d=x>", "<svg><g><title>icon</title>", "<![CDATA[x]]>"):
+        assert text in blocks(page.format(broken)), broken
+    for cut in ("<![", "<!", "<![foo[", "<svg", "&#x", "<!--"):
+        assert text in blocks(page.format("") + cut)
+    formula = "where <math><mi>x</mi> <mo>+</mo> <mn>1</mn></math> holds"
+    assert blocks(f"<p>{formula}</p>") == ["where x + 1 holds"]
+
+
+def test_large_ids_keep_their_digits(spark, scratch):
+    first = 2**60 + 1
+    rows = [(first + i, "http://a.example/", html) for i, html in enumerate(["same", "other", "same", None])] + [(None, "http://a.example/", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.refers_to for r in warc.read_archives(warc.write_archives(pages, scratch), scratch).collect()}
+    assert got == {first: None, first + 1: None, first + 2: first, first + 3: None}
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 400)
     monkeypatch.setattr(warc, "BUNDLE_BYTES", 2_000)

@@ -250,3 +250,10 @@ def test_longest_copy_stays_with_its_own_columns(spark):
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
     assert {tuple(r) for r in kept.collect()} == {(2, "a  b", "y", 2), (9, " ", "m", 5)}
+
+
+def test_a_very_long_address_is_replaced(spark):
+    # An address made up for the test.
+    frame = spark.createDataFrame([(1, "write to a@b" + ".c" * 200_000 + " today")], "doc_id long, text string")
+    text, = (r.text for r in pseudonyms.pseudonymise(frame, "key").collect())
+    assert len(text) < 100 and text.startswith("write to u") and text.endswith("@example.com today")
