@@ -20,17 +20,35 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+# The tokenizer's pattern matching gives up on runs of white space of about a million characters.
+LONG_BLANK = regex.compile(r"\p{White_Space}{100000,}+")
+# Matches a whole text, so that it is encoded as one pre-token.
+WHOLE = r"(?s:.+)"
 
-_loaded: dict[str, tiktoken.Encoding] = {}
+_loaded: dict[tuple[str, str], tiktoken.Encoding] = {}
 
 
-def encoding(path: str) -> tiktoken.Encoding:
+def encoding(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file, loaded once per worker."""
-    if path not in _loaded:
+    if (path, pattern) not in _loaded:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _loaded[path] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _loaded[path]
+        _loaded[path, pattern] = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return _loaded[path, pattern]
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """Token ids of a text, very long runs of white space encoded apart.
+
+    Such a run is one pre-token, less its last character when text follows.
+    """
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding(path).encode_ordinary(text[done : run.start()])
+        ids += encoding(path, WHOLE).encode_ordinary(text[run.start() : end])
+        done = end
+    return ids + encoding(path).encode_ordinary(text[done:])
 
 
 def default_ranks() -> str:
@@ -38,8 +56,7 @@ def default_ranks() -> str:
 
 
 def _ids(path: str, texts: pd.Series) -> pd.Series:
-    encode = encoding(path).encode_ordinary
-    return pd.Series([np.array(encode(t or ""), np.int32) for t in texts])
+    return pd.Series([np.array(token_ids(path, t or ""), np.int32) for t in texts])
 
 
 def encoded(text: Column, ranks: str) -> Column:

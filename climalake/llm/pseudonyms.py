@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from climalake.llm.tables import read
 
 ROUNDS = 8
+# Countries by the length of their account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# An account number ends at its country's length, whatever follows; other countries' run on.
+IBAN = "|".join(f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])" for n, c in IBAN_LENGTHS.items())
 # What may be personal data; each match is validated before it is replaced.
 FORMATS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)++",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN}|[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}(?![A-Za-z0-9]))",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])",
     "ip": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])",
     "date": r"(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-])",
@@ -31,14 +40,15 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def feistel(value: str, left: str, right: str, key: str, kind: str) -> str:
+def feistel(value: str, left: str, right: str, key: str, kind: str, tweak: str = "null") -> str:
     """SQL that permutes a number below ``left * right`` with a key.
 
     The number is split in two parts.  In turn each part adds a keyed hash of
-    the other, modulo its own range, so every round can be undone.
+    the other, modulo its own range, so every round can be undone.  Each value of
+    ``tweak`` gives another permutation.
     """
-    term = "cast(conv(substr(sha2(concat_ws(':', {key}, '{kind}', k, {part}), 256), 1, 15), 16, 10) as bigint)"
-    of_right, of_left = (term.format(key=_quoted(key), kind=kind, part=p) for p in ("s.b", "s.a"))
+    term = "cast(conv(substr(sha2(concat_ws(':', {key}, '{kind}', k, {part}, {tweak}), 256), 1, 15), 16, 10) as bigint)"
+    of_right, of_left = (term.format(key=_quoted(key), kind=kind, part=p, tweak=tweak) for p in ("s.b", "s.a"))
     return (
         f"aggregate(sequence(1, {ROUNDS}), struct(cast({value} div {right} as bigint) as a, cast({value} % {right} as bigint) as b),"
         f" (s, k) -> if(k % 2 = 1, struct((s.a + {of_right}) % {left} as a, s.b as b),"
@@ -46,11 +56,11 @@ def feistel(value: str, left: str, right: str, key: str, kind: str) -> str:
     )
 
 
-def _digits(value: str, key: str, kind: str) -> str:
+def _digits(value: str, key: str, kind: str, tweak: str = "null") -> str:
     """SQL that permutes a string of up to 18 digits among those of its length."""
     power = "cast(rpad('1', {} + 1, '0') as bigint)"
     low, high = power.format(f"(length({value}) div 2)"), power.format(f"(length({value}) - length({value}) div 2)")
-    return f"lpad(cast({feistel(f'cast({value} as bigint)', low, high, key, kind)} as string), length({value}), '0')"
+    return f"lpad(cast({feistel(f'cast({value} as bigint)', low, high, key, kind, tweak)} as string), length({value}), '0')"
 
 
 def _luhn(digits: str) -> str:
@@ -80,9 +90,11 @@ def _refill(template: str, digits: str) -> str:
 def pseudonym(key: str) -> str:
     """SQL for the pseudonym of ``x``, a struct of a match ``m``, its ``kind`` and digits ``d``."""
     card = f"concat(p, cast((10 - {_luhn("concat(p, '0')")}) % 10 as string))"
-    bban = "regexp_replace(x.m, ' ', '')"
-    body = f"substr({bban}, 5)"
-    figures = f"substr(regexp_replace({body}, '[^0-9]', ''), 1, 18)"
+    # An account number's digits after its check digits, in two parts that fit into numbers.
+    first, rest = "substr(x.d, 3, 18)", "substr(x.d, 21)"
+    figures = f"concat({_digits(first, key, 'iban')}, if({rest} = '', '', {_digits(rest, key, 'iban', first)}))"
+    body = _refill("substr(replace(x.m, ' ', ''), 5)", "p")
+    check = f"lpad(cast(98 - {_mod97(f"concat({body}, left(x.m, 2), '00')")} as string), 2, '0')"
     day = f"date_diff(x.day, date'{FIRST_DAY}')"
     other_day = f"date_add(date'{FIRST_DAY}', cast({feistel(day, str(DAYS_LEFT), str(DAYS_RIGHT), key, 'date')} as int))"
     octets = "aggregate(split(x.m, '[.]'), 0L, (n, o) -> n * 256 + cast(o as bigint))"
@@ -96,20 +108,18 @@ def pseudonym(key: str) -> str:
             "concat_ws('.', n div 16777216, n div 65536 % 256, n div 256 % 256, n % 256)")}
         when 'date' then date_format({other_day}, x.pattern)
         when 'card' then {_refill('x.m', one(_digits('left(x.d, length(x.d) - 1)', key, 'card'), 'p', card))}
-        when 'iban' then {one(
-            f"concat({_refill(body, f'concat({_digits(figures, key, "iban")}, substr(regexp_replace({body}, "[^0-9]", ""), 19))')})", 'p',
-            f"concat(left(x.m, 2), lpad(cast(98 - {_mod97("concat(p, left(x.m, 2), '00')")} as string), 2, '0'), p)")}
+        when 'iban' then {one(figures, 'p', one(f'concat({check}, p)', 'q', _refill('x.m', 'q')))}
         else {_refill('x.m', f"concat(left(x.d, length(x.d) - length({tail})), {_digits(tail, key, 'phone')})")} end"""
 
 
-def _described() -> str:
-    """SQL that gives a match its kind, or none if it doesn't validate."""
+def _described(found: str) -> str:
+    """SQL that gives each match in the column ``found`` its kind, or none if it doesn't validate."""
     iban = "regexp_replace(m, ' ', '')"
     ddmm = "concat_ws('-', substr(m, 7, 4), substr(m, 4, 2), left(m, 2))"
     mmdd = "concat_ws('-', substr(m, 7, 4), left(m, 2), substr(m, 4, 2))"
     digits = "regexp_replace(m, '[^0-9]', '')"
     whole = {kind: _quoted(f"^(?:{pattern})$") for kind, pattern in FORMATS.items()}
-    return f"""transform(transform(found, m -> struct(m, {digits} as d,
+    return f"""transform(transform({found}, m -> struct(m, {digits} as d,
         case when m rlike '^[0-9]{{4}}-' then try_cast(m as date)
              when m rlike {whole['date']} then coalesce(try_cast({ddmm} as date), try_cast({mmdd} as date)) end as day,
         case when m rlike '^[0-9]{{4}}-' then 'yyyy-MM-dd' when m like '__.%' then 'dd.MM.yyyy'
@@ -134,18 +144,20 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     that fail their check digits stay.  Null stays null with no replacements.
     Adds ``n_replaced``.
     """
+    # Longer than any column, so that none is hidden.
+    found, replaced = (f"{name}_{'_' * max(map(len, documents.columns))}" for name in ("found", "replaced"))
     pattern = _quoted("|".join(FORMATS.values()))
-    found = f"if({text} rlike '[0-9@]', regexp_extract_all({text}, {pattern}, 0), array())"
+    matches = f"if({text} rlike '[0-9@]', regexp_extract_all({text}, {pattern}, 0), array())"
     return (
-        documents.withColumn("found", F.expr(f"coalesce({found}, cast(array() as array<string>))"))
-        .withColumn("found", F.expr(f"if(size(found) = 0, null, {_described()})"))
-        .withColumn("replaced", F.expr(f"transform(found, x -> if(x.kind is null, x.m, {pseudonym(key)}))"))
+        documents.withColumn(found, F.expr(f"coalesce({matches}, cast(array() as array<string>))"))
+        .withColumn(found, F.expr(f"if(size({found}) = 0, null, {_described(found)})"))
+        .withColumn(replaced, F.expr(f"transform({found}, x -> if(x.kind is null, x.m, {pseudonym(key)}))"))
         .withColumn(text, F.expr(
-            f"if(found is null, {text}, array_join(transform(split({text}, {pattern}),"
-            " (gap, i) -> concat(gap, coalesce(get(replaced, i), ''))), ''))"
+            f"if({found} is null, {text}, array_join(transform(split({text}, {pattern}),"
+            f" (gap, i) -> concat(gap, coalesce(get({replaced}, i), ''))), ''))"
         ))
-        .withColumn("n_replaced", F.expr("coalesce(size(filter(found, x -> x.kind is not null)), 0)"))
-        .drop("found", "replaced")
+        .withColumn("n_replaced", F.expr(f"coalesce(size(filter({found}, x -> x.kind is not null)), 0)"))
+        .drop(found, replaced)
     )
 
 

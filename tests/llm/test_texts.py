@@ -157,6 +157,17 @@ def test_encoding_equals_the_tokenizer_and_round_trips(documents):
         assert bytes(r.bytes) == text_of[r.doc_id].encode()
 
 
+def test_very_long_blank_runs_are_encoded(spark):
+    ranks = byte_bpe.default_ranks()
+    whole = byte_bpe.encoding(ranks)
+    for text in ("one" + " " * 300_000 + "two", "\n" * 150_000, " \n" * 90_000 + " x\t", "a" + "\u00a0" * 120_000 + "b" + " " * 100_000):
+        assert byte_bpe.token_ids(ranks, text) == whole.encode_ordinary(text)
+    text = "one" + " " * 2_000_000 + "two" + "\n" * 1_500_000
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = byte_bpe.encode_documents(frame).select(byte_bpe.decoded(F.col("encoded"), ranks).alias("bytes")).collect()
+    assert bytes(got[0].bytes) == text.encode()
+
+
 def test_text_counts(documents):
     got = {r.doc_id: r for r in quality_rules.judge_documents(documents).collect()}
     for r in documents.collect():
@@ -220,6 +231,25 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert all(a.text != b.text for a, b in zip(got[: len(PERSONAL)], other))
 
 
+def mod97(account):
+    text = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
+
+
+def test_account_numbers_keep_spaces_and_end_at_their_length(spark):
+    # Published example numbers, two of them with over 18 digits, and what follows them in the text.
+    numbers = ["GB82WEST12345698765432", "BE68 5390 0754 7034", "PL61109010140000071219812874", "HU42 1177 3016 1111 1018 0000 0000"]
+    texts = [(i, f"{n}{after}", "x") for i, (n, after) in enumerate((n, a) for n in numbers for a in ("", " ABC", " PAID 2 US", "."))]
+    got = pseudonyms.pseudonymise(spark.createDataFrame(texts, "doc_id long, text string, found string"), "key").orderBy("doc_id").collect()
+    for (i, text, _), row in zip(texts, got):
+        number = numbers[i // 4]
+        new, after = row.text[: len(number)], row.text[len(number) :]
+        assert after == text[len(number) :] and row.found == "x" and row.n_replaced == 1
+        assert mod97(new) == 1 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+        assert new == got[i // 4 * 4].text[: len(number)]
+        assert new[-4:] != number[-4:]
+
+
 def test_number_permutation_is_one_to_one(spark):
     values = spark.range(10_000).selectExpr(f"{pseudonyms.feistel('id', '100L', '100L', 'key', 'test')} as p")
     assert values.distinct().count() == 10_000 and values.where("p between 0 and 9999").count() == 10_000
