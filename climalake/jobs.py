@@ -10,9 +10,10 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climalake import schemas
-from climalake.operators import cleaning, enrich, forecasts, geo, metadata, models, quality, sequences, stats, summaries
+from climalake.operators import cleaning, enrich, forecasts, geo, metadata, models, quality, sequences, stats, storms, summaries
 from climalake.plans import extract as extract_plan
 from climalake.plans import refresh as refresh_plan
 from climalake.plans.process import ProcessRun, process_hourly, run_process
@@ -249,6 +250,19 @@ def raw_compaction_job(spark: SparkSession, source_dir: str, target_bytes: int =
     return after.join(before, ["fecha", "hora"]).select("fecha", "hora", "filas", "archivos_antes", "archivos_despues")
 
 
+def raw_archive_job(spark: SparkSession, source_dir: str, corte: str = "2024-10-01") -> DataFrame:
+    """Move superseded readings extracted before a date from the raw table to an archive; returns both tables' rows."""
+    root = scratch_path(spark, "lake")
+    paths = {"cruda": f"{root}/raw/clima_horario", "archivo": f"{root}/archive/clima_horario"}
+    lake.append_partitioned(table(spark, source_dir, "clima_horario"), paths["cruda"])
+    lake.move_rows(cleaning.superseded_readings(lake.read_raw_weather(spark, paths["cruda"]), corte), *paths.values())
+    tables = [
+        lake.read_raw_weather(spark, path).select(F.lit(name).alias("tabla"), "*")
+        for name, path in paths.items() if lake.table_exists(spark, path)
+    ]
+    return cleaning.union_batches(*tables)
+
+
 def city_name_repair_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw history with repaired city names as a raw table by date and hour; returns the table read back."""
     path = f"{scratch_path(spark, 'raw')}/clima_horario"
@@ -306,6 +320,11 @@ def cold_band_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return sequences.cold_band_streaks(latest_rows(spark, source_dir))
 
 
+def wind_storm_events(spark: SparkSession, source_dir: str, radio_km: float = 100.0) -> DataFrame:
+    """Storms: wind alerts at most an hour and a radius apart, joined into events."""
+    return storms.wind_storms(latest_rows(spark, source_dir), radio_km)
+
+
 def rolling_24h_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
     return sequences.rolling_24h_precipitation(latest_rows(spark, source_dir))
 
@@ -407,7 +426,7 @@ def daily_temperature_sketches(spark: SparkSession, source_dir: str) -> DataFram
         schemas.TEMPERATURE_SKETCHES, partition_by="fecha",
     )
     sketches = lake.read_table(spark, path, schemas.TEMPERATURE_SKETCHES)
-    month = stats.F.substring("fecha", 1, 7).alias("mes")
+    month = F.substring("fecha", 1, 7).alias("mes")
     return stats.sketched_quantiles(sketches, month, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
 
 

@@ -92,6 +92,17 @@ def dedup_keep_latest(df: DataFrame) -> DataFrame:
     return keep_latest(df, LATEST_KEYS, order).select(*df.columns)
 
 
+def superseded_readings(raw: DataFrame, before: str) -> DataFrame:
+    """Raw rows extracted before a date that a newer reading of their city and hour outranks, as stored.
+
+    They never decide a latest reading.  Rows that tie for the first place are not among them.
+    """
+    filled = fill_nulls(rename_columns(raw.select("*", F.struct("*").alias("_raw"))))
+    place = F.rank().over(Window.partitionBy(F.xxhash64(*LATEST_KEYS), *LATEST_KEYS).orderBy(*[F.col(c).desc() for c in LATEST_ORDER]))
+    ranked = filled.withColumn("_place", place)
+    return ranked.where((F.col("_place") > 1) & (F.col("_raw.fecha_extraccion") < before)).select("_raw.*")
+
+
 def latest_hourly(raw: DataFrame) -> DataFrame:
     """Raw hourly rows renamed, filled and reduced to the latest per city and hour."""
     return dedup_keep_latest(fill_nulls(rename_columns(raw)))

@@ -75,11 +75,13 @@ def city_climate_clusters(latest: DataFrame, k: int = 4, seed: int = 7, max_roun
     k-means from Spark ML gives the start; Lloyd steps then run to a fixed
     point, so every city's own centroid is its nearest one and no cluster is
     empty (a cluster left empty takes the city farthest from its centroid).
+    Cities of equal climate can't be told apart: with fewer than ``k`` climates,
+    some of them go to the clusters that would be empty.
     Clusters that still change after ``max_rounds`` are an error, not a result.
     """
     feats = _standardised_city_climate(latest).cache()
-    n = feats.count()
-    k = max(1, min(k, n))
+    wanted = min(k, feats.count())
+    k = max(1, feats.select(*CLIMATE_FEATURES).distinct().limit(k).count())
     vec = VectorAssembler(inputCols=CLIMATE_FEATURES, outputCol="features")
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec.transform(feats))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -113,6 +115,11 @@ def city_climate_clusters(latest: DataFrame, k: int = 4, seed: int = 7, max_roun
     else:
         if changed:
             raise RuntimeError(f"clusters still change after {max_rounds} rounds; allow more with max_rounds")
+    if k < wanted:
+        firsts = assigned.groupBy("cluster").agg(F.min("city").alias("city"))
+        spare = assigned.join(firsts, "city", "left_anti").orderBy("city").limit(wanted - k).collect()
+        for cluster, row in enumerate(spare, k):
+            assigned = assigned.withColumn("cluster", F.when(F.col("city") == row["city"], cluster).otherwise(F.col("cluster")))
     return assigned.select("city", *CLIMATE_FEATURES, "cluster")
 
 

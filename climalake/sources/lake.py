@@ -17,9 +17,11 @@ other tools see the files of all versions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -111,9 +113,12 @@ def listing(spark: SparkSession, path: str) -> Listing | None:
     return Listing(int(newest.removeprefix(CURRENT)), folders, frozenset(x.removeprefix(BATCH) for x in lines if x.startswith(BATCH)))
 
 
-def _switch(spark: SparkSession, path: str, before: Listing | None, folders: list[str], batch: str | None = None) -> None:
+def _switch(
+    spark: SparkSession, path: str, before: Listing | None, folders: list[str], batch: str | None = None,
+    withdrawn: Set[str] = frozenset(),
+) -> None:
     """Make the folders the table's content, in one step for readers, unless the table has changed since ``before``."""
-    number, batches = (before.number + 1, before.batches) if before else (1, frozenset())
+    number, batches = (before.number + 1, before.batches - withdrawn) if before else (1, frozenset())
     lines = [*sorted(folders), *(f"{BATCH}{x}" for x in sorted(batches | ({batch} if batch else set())))]
     jvm = spark.sparkContext._jvm
     fs, draft = _fs_path(spark, f"{path}/_draft-{uuid.uuid4().hex}")
@@ -414,6 +419,54 @@ def upsert_by_key(
     _switch(spark, path, before, untouched + _add_version(kept.unionByName(changes), path, parts))
 
 
+def withdraw_unfinished_moves(spark: SparkSession, source: str, target: str) -> None:
+    """Take rows back out of ``target`` whose move from ``source`` stopped before they left it."""
+    held, left = listing(spark, target), listing(spark, source)
+    if held is None:
+        return
+    open_ = {x for x in held.batches if x.startswith(f"{VERSION}=")} - (left.batches if left else frozenset())
+    if not open_ <= set(held.folders):
+        raise ConcurrentWrite(f"{target} was rewritten while a move into it was unfinished")
+    if open_:
+        _switch(spark, target, held, [x for x in held.folders if x not in open_], withdrawn=open_)
+
+
+def move_rows(
+    rows: DataFrame, source: str, target: str, schema: T.StructType = schemas.RAW_WEATHER,
+    partition_by: tuple[str, ...] = ("fecha", "hora"),
+) -> None:
+    """Move rows of one partitioned table, with all their copies, to another that takes rows from it alone.
+
+    The target takes the rows in first and the source lets them go second, and
+    both note the move.  A move that only the target has noted is withdrawn by the
+    next one, so a run that stopped can be repeated.  Only partitions that lose
+    rows are written anew.
+    """
+    spark = rows.sparkSession
+    withdraw_unfinished_moves(spark, source, target)
+    before, held = _listed(spark, source), _listed(spark, target)
+    added = _add_version(rows.select(*schema.fieldNames()), target, partition_by)
+    if not added:
+        return
+
+    def values(folder: str) -> tuple[str, ...]:
+        return tuple(partition_value(folder, k) for k in partition_by)
+
+    touched = {values(x) for x in _found(spark, target, "/".join([*added, *(f"{k}=*" for k in partition_by)]))}
+    folders = partition_folders(spark, source, partition_by)
+    losing = [x for parts in folders.values() for x in parts if values(x) in touched]
+    old = _read_folders(spark, source, losing, schema).alias("old")
+    gone = _read_folders(spark, target, added, schema).alias("gone")
+    same = reduce(and_, (F.col(f"old.{c}").eqNullSafe(F.col(f"gone.{c}")) for c in schema.fieldNames()))
+    kept = _add_version(old.join(gone, same, "left_anti"), source, partition_by)
+    _switch(spark, target, held, [*(held.folders if held else []), *added], batch=added[0])
+    try:
+        _switch(spark, source, before, [*_without(folders, lambda x: values(x) in touched), *kept], batch=added[0])
+    except ConcurrentWrite:
+        withdraw_unfinished_moves(spark, source, target)
+        raise
+
+
 def compact_partitions(
     spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_WEATHER,
     partition_by: tuple[str, ...] = ("fecha", "hora"), target_bytes: int = 128 * 2**20,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climalake import jobs, schemas
-from climalake.operators.cleaning import repair_city_names
+from climalake.operators.cleaning import latest_hourly, repair_city_names, superseded_readings
 from climalake.operators.forecasts import forecast_correction, forecast_outcomes
 from climalake.operators.quality import hourly_completeness
 from climalake.plans.extract import ingest_forecast_responses
@@ -154,3 +154,51 @@ def test_requests_without_any_good_answer_are_sent_again(spark):
         ("ciudades", "b", "g2", None, 1, "2024-07-01", 503), ("ciudades", "c", "g3", None, 1, "2024-07-01", 200),
         ("clima", "a", "u2", 1.0, 3, "2024-07-03", 200), ("clima", "b", "u2", 1.0, 1, "2024-07-01", 404),
     ]
+
+
+def everything(frame):
+    return sorted(map(tuple, frame.collect()), key=str)
+
+
+def test_superseded_readings_move_to_the_archive_once(spark, scratch, monkeypatch):
+    new, old, older = "2024-11-01T00:00:00", "2024-07-01T00:00:00", "2024-06-01T00:00:00"
+    time = "2024-06-30T07:00"
+    stay = [
+        raw_row("a", time, at=new), raw_row("a", time, at=new), raw_row("b", time, at=old), raw_row("b", time, at=old),
+        raw_row("c", time, 0.0, at=old), raw_row("c", time, None, at=old), raw_row("d", "2024-06-30T08:00", at="2024-10-15T00:00:00"),
+        raw_row("d", "2024-06-30T08:00", at=new), raw_row("e", "2024-06-29T08:00", at=old),
+    ]
+    go = [raw_row("a", time, None, at=old), raw_row("a", time, None, at=old), raw_row("a", time, at=older), raw_row(None, time, at=older)]
+    stay.append(raw_row("Sin dato", time, at=old))
+    source, target = f"{scratch}/raw", f"{scratch}/archive"
+    lake.append_partitioned(raw(spark, stay + go), source)
+    latest = everything(latest_hourly(raw(spark, stay + go)))
+
+    def archive():
+        lake.move_rows(superseded_readings(lake.read_raw_weather(spark, source), "2024-10-01"), source, target)
+
+    # The run stops after the archive took the rows in and before the raw table let them go.
+    switch = lake._switch
+
+    def stopping(spark, path, before, folders, batch=None, **more):
+        if path == source and batch:
+            raise KeyboardInterrupt
+        switch(spark, path, before, folders, batch, **more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake, "_switch", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            archive()
+    assert everything(lake.read_raw_weather(spark, source)) == everything(raw(spark, stay + go))
+    late = [raw_row("f", time, at=older)]
+    lake.append_partitioned(raw(spark, late), source)
+    for _ in range(2):
+        archive()
+        assert everything(lake.read_raw_weather(spark, source)) == everything(raw(spark, stay + late))
+        assert everything(lake.read_raw_weather(spark, target)) == everything(raw(spark, go))
+    assert everything(latest_hourly(lake.read_raw_weather(spark, source)).where("city <> 'f'")) == latest
+
+    # A newer reading arrives: the next run adds to the archive.
+    lake.append_partitioned(raw(spark, [raw_row("f", time, at=new)]), source)
+    archive()
+    assert everything(lake.read_raw_weather(spark, target)) == everything(raw(spark, go + late))

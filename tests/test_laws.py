@@ -169,3 +169,10 @@ def lake_table(spark, path):
     from climalake.sources import lake
 
     return lake.read_table(spark, path, schemas.PROCESSED_HOURLY)
+
+
+def test_cities_of_equal_climate_fill_all_clusters(spark):
+    rows = [(f"2024-01-01T{h:02d}:00", 10.0 * (c % 2), 50.0, 5.0, 0.0, 0.0, f"c{c}", 0.0, 0.0, "", "", "") for c in range(6) for h in range(3)]
+    out = models.city_climate_clusters(spark.createDataFrame(rows, schemas.LATEST_HOURLY)).collect()
+    assert len(out) == 6 and {r.cluster for r in out} == {0, 1, 2, 3}
+    assert len({(r.cluster, r.z_temp) for r in out}) == 4
