@@ -7,7 +7,9 @@ uses Spark's file sink, whose commit log makes every micro-batch land exactly
 once, and each checkpoints its progress, so a restart resumes where it
 stopped.  The only state is the set of response ids already seen, which makes
 a second landing of a response add nothing; city-hour deduplication is left
-to processing.
+to processing.  Every micro-batch commits a file for each partition of that
+state, so a new stream gets one partition per core rather than the session's
+number of shuffle partitions.
 
 A table fed by these streams is read through the sink's commit log, so it
 must not also receive batch appends.
@@ -16,7 +18,7 @@ must not also receive batch appends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from climalake import schemas
 from climalake.sources.responses import forecast_rows, quarantine_rows, validate_forecast
@@ -35,6 +37,18 @@ def validated_stream(landed: DataFrame) -> DataFrame:
     return validate_forecast(landed.dropDuplicates(["respuesta_id"]))
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream whose state has one partition per core; a checkpoint from before keeps its own number."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_raw_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -52,8 +66,7 @@ def start_raw_ingest(
         .partitionBy("fecha", "hora")
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer, available_now)
 
 
 def start_quarantine(
@@ -72,8 +85,7 @@ def start_quarantine(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer, available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:
