@@ -57,8 +57,12 @@ def start_raw_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append valid responses' hourly rows to the raw table as they land."""
-    rows = forecast_rows(validated_stream(landed_stream(spark, landing_dir, max_files_per_trigger)))
+    """Append valid responses' hourly rows to the raw table as they land.
+
+    Rows of one hour meet in one task before they are written, so a micro-batch
+    adds one file to each hour it touches instead of one per task and hour.
+    """
+    rows = forecast_rows(validated_stream(landed_stream(spark, landing_dir, max_files_per_trigger))).repartition("fecha", "hora")
     writer = (
         rows.writeStream.format("parquet")
         .option("path", raw_path)
