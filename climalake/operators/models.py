@@ -1,7 +1,7 @@
 """Learned models over the latest hourly rows, trained and scored with Spark ML.
 
 Features are assembled with built-in expressions; training data stays
-distributed.  Only bounded results reach the driver: per-feature means and
+distributed, and is stored once, since training and scoring read it several times.  Only bounded results reach the driver: per-feature means and
 deviations, and at most k cluster centroids.
 """
 
@@ -15,13 +15,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake.functions.numeric import exact_mean
 from climalake.functions.times import hour_number
+from climalake.operators.sequences import with_halo
 from climalake.session import scratch_path
-from climalake.sources.lake import remove_own_folder
+from climalake.sources.lake import remove_own_folder, stage
 
 CLIMATE_FEATURES = ["z_temp", "z_humedad", "z_viento"]
 
@@ -169,15 +170,15 @@ def rain_classifier(latest: DataFrame, split: str = "2024-10-01") -> DataFrame:
 
 
 def next_hour_pairs(latest: DataFrame) -> DataFrame:
-    """Pairs of one city's readings at consecutive clock hours, joined on (city, hour)."""
-    rows = latest.select(
-        "city", "time_utc", "fecha", "hora", "temperatura_c", "humidity_pct", "viento_kmh",
-        hour_number(F.col("time_utc")).alias("h"),
+    """Pairs of one city's readings at consecutive clock hours, each reading looking one hour back."""
+    current = ["time_utc", "fecha", "hora", "temperatura_c", "humidity_pct", "viento_kmh"]
+    rows = with_halo(latest.select("city", *current, hour_number(F.col("time_utc")).alias("h")), "h", 1)
+    hour_before = Window.partitionBy("city", "_bucket").orderBy("h").rangeBetween(-1, -1)
+    return (
+        rows.withColumn("_before", F.collect_list(F.struct(*current)).over(hour_before)).where(~F.col("_halo"))
+        .select("city", (F.col("h") - 1).alias("h"), F.col("time_utc").alias("time_next"), F.col("temperatura_c").alias("real"), F.inline("_before"))
+        .select("city", "h", *current, "time_next", "real")
     )
-    nxt = rows.select(
-        "city", (F.col("h") - 1).alias("h"), F.col("time_utc").alias("time_next"), F.col("temperatura_c").alias("real")
-    )
-    return rows.join(nxt, ["city", "h"])
 
 
 def next_hour_temperature_model(latest: DataFrame, split: str = "2024-10-01") -> DataFrame:
@@ -187,7 +188,8 @@ def next_hour_temperature_model(latest: DataFrame, split: str = "2024-10-01") ->
     humidity, wind and harmonics of the hour of day; persistence is the model
     with every weight zero, so least squares starts from it.
     """
-    pairs = next_hour_pairs(latest).withColumns(_hour_features("hora")).withColumn(
+    stored, _ = stage(next_hour_pairs(latest).drop("h", "time_utc"), "hour-pairs")
+    pairs = stored.withColumns(_hour_features("hora")).withColumn(
         "delta", F.col("real") - F.col("temperatura_c")
     )
     cols = ["temperatura_c", "humidity_pct", "viento_kmh", "h_sin", "h_cos", "h_sin2", "h_cos2"]

@@ -1,14 +1,4 @@
-"""Run detection, rolling sums, interpolation and revisions against brute-force Python."""
-
-import datetime as dt
-import random
-
-import pytest
-
-from climalake import schemas
-from climalake.operators import sequences
-
-
+@pytest.fixture(scope="module")
 def hour_text(i: int) -> str:
     return (dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)).strftime("%Y-%m-%dT%H:00")
 
@@ -22,7 +12,6 @@ def latest_rows(spark, rows):
     return spark.createDataFrame(data, schemas.LATEST_HOURLY)
 
 
-@pytest.fixture(scope="module")
 def sample(spark):
     rnd = random.Random(3)
     rows = []
@@ -131,3 +120,9 @@ def test_forecast_revisions_and_error_by_lead(spark):
     lead = {r.anticipacion_h: (r.filas, r.error_medio_abs) for r in sequences.forecast_error_by_lead(raw_rows(spark, rows)).collect()}
     # hour 30 is 2024-01-02T06:00; both first extractions are 30 hours ahead.
     assert lead == {30: (2, pytest.approx(2.5))}
+def test_next_hours_pair_up_across_weeks(spark):
+    rows = [(c, h, float(h), 5.0, 0.0) for c in "AB" for h in range(504) if h != 100]
+    pairs = models.next_hour_pairs(latest_rows(spark, rows)).collect()
+    assert sorted((p.city, p.time_utc, p.time_next, p.temperatura_c, p.real) for p in pairs) == [
+        (c, hour_text(h), hour_text(h + 1), h, h + 1) for c in "AB" for h in range(503) if h not in (99, 100)
+    ]
