@@ -142,12 +142,13 @@ def rain_classifier(latest: DataFrame, split: str = "2024-10-01") -> DataFrame:
     before ``split`` and scoring every hour on or after it; the label never
     enters its own score.  Each training iteration is one distributed pass.
     """
-    base = latest.select(
+    hours, _ = stage(latest.select(
         "city", "time_utc", "fecha", "temperatura_c", "humidity_pct", "viento_kmh",
         # An hour key that is not a number gets a bucket of its own.
         F.coalesce(F.col("hora").try_cast("int"), F.lit(24)).alias("hour_of_day"),
         (F.col("precipitacion_mm") > 0).alias("llueve"),
-    ).withColumns(
+    ), "hours")
+    base = hours.withColumns(
         {
             "label": F.col("llueve").cast("double"),
             "humidity_sq": F.col("humidity_pct") * F.col("humidity_pct") / 100.0,
