@@ -106,6 +106,19 @@ def test_interpolation(spark):
     }
 
 
+def test_interpolation_across_weeks_shuffles_readings_not_joins(spark):
+    # Every hour of three weeks is missing once, with its neighbours present.
+    rows = [(f"gap {g}", h, "e1", None if h % 12 == g else float(h)) for g in range(12) for h in range(504)]
+    filled = sequences.interpolate_missing_temperature(raw_rows(spark, rows))
+    got = {(r.ciudad, r.time): r.temperatura_interpolada for r in filled.collect()}
+    assert got == {(c, hour_text(h)): pytest.approx(h) for c, h, _, t in rows if t is None and 0 < h < 503}
+    assert "Join" not in physical_plan(filled)
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_forecast_revisions_and_error_by_lead(spark):
     rows = [
         ("A", 30, "2024-01-01T00:00:00", 10.0),
