@@ -48,6 +48,7 @@ def _standardised_city_climate(latest: DataFrame) -> DataFrame:
         exact_mean(F.col("humidity_pct")).alias("h"),
         exact_mean(F.col("viento_kmh")).alias("v"),
     )
+    per_city, _ = stage(per_city, "city-climate")
     stats = per_city.agg(
         *[F.avg(c).alias(f"mu_{c}") for c in "thv"], *[F.stddev_pop(c).alias(f"sd_{c}") for c in "thv"]
     ).first()

@@ -133,6 +133,20 @@ def test_forecast_revisions_and_error_by_lead(spark):
     lead = {r.anticipacion_h: (r.filas, r.error_medio_abs) for r in sequences.forecast_error_by_lead(raw_rows(spark, rows)).collect()}
     # hour 30 is 2024-01-02T06:00; both first extractions are 30 hours ahead.
     assert lead == {30: (2, pytest.approx(2.5))}
+def test_models_compute_their_readings_once(spark):
+    rows = [(c, h, float(h % 24 + n), float(h % 7), float(h % 5 == 0)) for n, c in enumerate("ABCDE") for h in range(6480, 6720)]
+    for learn in (models.next_hour_temperature_model, models.rain_classifier, models.city_climate_clusters):
+        computed = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                computed.add(len(batch))
+                yield batch
+
+        assert learn(latest_rows(spark, rows).mapInPandas(count, schemas.LATEST_HOURLY)).count() > 0
+        assert computed.value == len(rows)
+
+
 def test_next_hours_pair_up_across_weeks(spark):
     rows = [(c, h, float(h), 5.0, 0.0) for c in "AB" for h in range(504) if h != 100]
     pairs = models.next_hour_pairs(latest_rows(spark, rows)).collect()
