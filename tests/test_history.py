@@ -1,6 +1,7 @@
 """Upkeep of the raw history and forecasts corrected from it; cities and readings are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from climalake import jobs, schemas
 from climalake.operators.cleaning import latest_hourly, repair_city_names, superseded_readings
 from climalake.operators.forecasts import forecast_correction, forecast_outcomes
 from climalake.operators.quality import hourly_completeness
+from climalake.plans import refresh
 from climalake.plans.extract import ingest_forecast_responses
 from climalake.sources import lake
 from climalake.sources.requests import failed_requests
@@ -202,3 +204,21 @@ def test_superseded_readings_move_to_the_archive_once(spark, scratch, monkeypatc
     lake.append_partitioned(raw(spark, [raw_row("f", time, at=new)]), source)
     archive()
     assert everything(lake.read_raw_weather(spark, target)) == everything(raw(spark, go + late))
+
+
+def test_new_readings_narrow_the_history_before_it_travels(spark):
+    time, late = "2024-06-30T07:00", "2024-11-01T00:00:00"
+    history = raw(spark, [raw_row("a", time), raw_row("a", "2024-06-29T07:00"), raw_row("b", time)])
+    new, meta = raw(spark, [raw_row("a", time, 9.0, at=late)]), spark.createDataFrame([], schemas.METADATA)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # As if the keys of the new readings were too many to broadcast.
+    spark.conf.set(threshold, "-1")
+    try:
+        summary = refresh.incremental_daily_summary(history, new, meta)
+        for df, keys in ((summary, {"time_utc", "fecha"}),):
+            plan = df._jdf.queryExecution().sparkPlan().toString()
+            assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+\], \[\w+#\d+\], LeftSemi", plan)) == keys
+        assert [(r.city, r.fecha, r.temp_max_c, r.registros_horarios) for r in summary.collect()] == [("a", "2024-06-30", 9.0, 1)]
+    finally:
+        spark.conf.set(threshold, before)
