@@ -215,10 +215,11 @@ def test_new_readings_narrow_the_history_before_it_travels(spark):
     # As if the keys of the new readings were too many to broadcast.
     spark.conf.set(threshold, "-1")
     try:
-        summary = refresh.incremental_daily_summary(history, new, meta)
-        for df, keys in ((summary, {"time_utc", "fecha"}),):
+        changes, summary = refresh.hourly_upsert_changes(history, new), refresh.incremental_daily_summary(history, new, meta)
+        for df, keys in ((changes, {"time_utc"}), (summary, {"time_utc", "fecha"})):
             plan = df._jdf.queryExecution().sparkPlan().toString()
             assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+\], \[\w+#\d+\], LeftSemi", plan)) == keys
+        assert [(r.accion, r.city, r.time_utc, r.temperatura_c) for r in changes.collect()] == [("update", "a", time, 9.0)]
         assert [(r.city, r.fecha, r.temp_max_c, r.registros_horarios) for r in summary.collect()] == [("a", "2024-06-30", 9.0, 1)]
     finally:
         spark.conf.set(threshold, before)
