@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climalake import jobs, schemas
-from climalake.operators.cleaning import latest_hourly, repair_city_names, superseded_readings
+from climalake.operators.cleaning import latest_hourly, mark_superseded, repair_city_names, superseded_readings
 from climalake.operators.forecasts import forecast_correction, forecast_outcomes
 from climalake.operators.quality import hourly_completeness
 from climalake.plans import refresh
@@ -206,6 +206,38 @@ def test_superseded_readings_move_to_the_archive_once(spark, scratch, monkeypatc
     assert everything(lake.read_raw_weather(spark, target)) == everything(raw(spark, go + late))
 
 
+def test_marked_rows_move_in_one_write(spark, scratch, monkeypatch):
+    new, old, time, other = "2024-11-01T00:00:00", "2024-07-01T00:00:00", "2024-06-30T07:00", "2024-06-29T08:00"
+    stay = [raw_row("a", time, at=new), raw_row("a", time, at=new), raw_row("b", time, None, at=old), raw_row("a", other, at=old)]
+    go = [raw_row("a", time, None, at=old), raw_row("a", time, None, at=old)]
+    source, target = f"{scratch}/raw", f"{scratch}/archive"
+    lake.append_partitioned(raw(spark, stay + go), source)
+    switch, seen = lake._switch, []
+
+    def archive():
+        lake.move_marked_rows(spark, source, target, lambda rows: seen.append(rows) or mark_superseded(rows, "2024-10-01"), "superseded")
+
+    # The run stops after the archive took the rows in and before the raw table let them go.
+    def stopping(spark, path, before, folders, batch=None, **more):
+        if path == source and batch:
+            raise KeyboardInterrupt
+        switch(spark, path, before, folders, batch, **more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake, "_switch", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            archive()
+    assert everything(lake.read_raw_weather(spark, source)) == everything(raw(spark, stay + go))
+    for _ in range(2):
+        archive()
+        assert everything(lake.read_raw_weather(spark, source)) == everything(raw(spark, stay))
+        assert everything(lake.read_raw_weather(spark, target)) == everything(raw(spark, go))
+    assert len(seen) == 3
+    # The day that lost nothing is still the folder first written, and no draft is left.
+    assert "fecha=2024-06-29" in lake.listing(spark, source).folders
+    assert not lake._found(spark, source, "_draft-*")
+
+
 def test_new_readings_narrow_the_history_before_it_travels(spark):
     time, late = "2024-06-30T07:00", "2024-11-01T00:00:00"
     history = raw(spark, [raw_row("a", time), raw_row("a", "2024-06-29T07:00"), raw_row("b", time)])
