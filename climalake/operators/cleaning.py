@@ -75,7 +75,7 @@ def by_city_day(df: DataFrame, city: str, time: str) -> tuple[DataFrame, list[Co
     further shuffle.
     """
     day = F.substring(time, 1, 10)
-    return df.repartition(city, day), [day, F.col(city), F.col(time)]
+    return gather(df, city, day), [day, F.col(city), F.col(time)]
 
 
 def keep_latest(df: DataFrame, city: str, time: str, order: list[Column]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
-from climalake import schemas
+from climalake import schemas, session
 from climalake.operators import cleaning, models, sequences
 
 
@@ -138,6 +139,18 @@ def test_readings_travel_once_and_unsorted(spark):
         assert len(below) == 1 and "Sort" in above and "Sort" not in below[0]
 
 
+def test_large_tables_are_sorted_in_more_parts(spark, scratch, monkeypatch):
+    raw_rows(spark, [("A", h, "2024-01-01T00:00:00", 10.0) for h in range(48)]).write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    assert "REPARTITION_BY_COL" in physical_plan(cleaning.latest_hourly(raw))
+    monkeypatch.setattr(session, "SORT_TASK_BYTES", 100)
+    tasks = session.sort_tasks(raw)
+    assert tasks > 4
+    for df in (cleaning.latest_hourly(raw), cleaning.mark_superseded(raw, "2024-10-01")):
+        assert re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(df))
+        assert df.count() == 48
+
+
 def test_forecast_revisions_and_error_by_lead(spark):
     rows = [
         ("A", 30, "2024-01-01T00:00:00", 10.0),
